@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import ratio_half_up
+from tidewater.operators.cogroup import cogroup, flatten_pairs
 from tidewater.session import job_dir
 from tidewater.sources.files import sink_csv
 from tidewater.sources.tables import read_table
@@ -130,6 +131,17 @@ def never_won(apply: DataFrame, lucky: DataFrame, since: str = DEFAULT_SINCE) ->
     return entrants.join(lucky.select("car_num"), "car_num", "left_anti").distinct()
 
 
+def plate_bags(apply: DataFrame, lucky: DataFrame) -> DataFrame:
+    """Per applicant in either table: sorted bags of ticket draws and of winning draws."""
+    return cogroup({"tickets": (apply, "car_num", "batch_num"),
+                    "wins": (lucky, "car_num", "batch_num")}, key="car_num")
+
+
+def plate_pairs(bags: DataFrame) -> DataFrame:
+    """Every (ticket draw, winning draw) pair per applicant; equals the inner join on ``car_num``."""
+    return flatten_pairs(bags, "car_num", "tickets", "wins", "apply_batch", "win_batch")
+
+
 # ------------------------------------------------------------------ jobs
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -178,6 +190,14 @@ def never_won_job(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SIN
     return never_won(*load_plates(spark, tables_dir), since=since)
 
 
+def cogroup_plates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plate_bags(*load_plates(spark, tables_dir))
+
+
+def cogroup_plates_flatten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plate_pairs(plate_bags(*load_plates(spark, tables_dir)))
+
+
 def lottery_analysis_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          year: str = DEFAULT_YEAR, since: str = DEFAULT_SINCE) -> DataFrame:
     """The whole lottery job: every result written to its own CSV folder.
@@ -270,3 +290,16 @@ NEVER_WON_SQL = """
 SELECT DISTINCT car_num FROM plate_applications
 WHERE batch_num >= '201601' AND car_num NOT IN (SELECT car_num FROM plate_winners)
 """
+
+COGROUP_PLATES_FLATTEN_SQL = """
+SELECT a.car_num, a.batch_num AS apply_batch, w.batch_num AS win_batch
+FROM plate_applications a JOIN plate_winners w ON a.car_num = w.car_num
+"""
+
+COGROUP_PLATES_SQL = """
+WITH k AS (SELECT car_num FROM plate_applications UNION SELECT car_num FROM plate_winners)
+SELECT k.car_num,
+  coalesce((SELECT list(batch_num ORDER BY batch_num) FROM plate_applications a WHERE a.car_num = k.car_num), []) AS tickets,
+  coalesce((SELECT list(batch_num ORDER BY batch_num) FROM plate_winners w WHERE w.car_num = k.car_num), []) AS wins
+FROM k
+"""
