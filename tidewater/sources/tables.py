@@ -115,6 +115,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute ``df`` round-robin when it has fewer partitions than the cluster has cores.
+
+    A small table stored as one row group is read by a single task; for
+    CPU-heavy per-row work (tokenizing whole documents) that task would do
+    everything. Large inputs already arrive in many splits and pass through
+    unchanged, so no shuffle is added at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one warehouse table as a file stream with its declared schema.
