@@ -12,6 +12,8 @@ from tidewater.sources.tables import BANK_CALL_SCHEMA, read_table
 COUNTED_COLUMNS = ["marital", "job", "edu"]
 DESCRIBED_COLUMNS = ["age", "dur", "campaign", "prev", "deposit"]
 PROFILE_COLUMNS = ["job", "marital", "edu"]
+# Marital statuses the calls are coded with; each always gets a crosstab column.
+MARITAL_VALUES = ["divorced", "married", "single", "unknown"]
 
 
 def bank_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +81,13 @@ def correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crosstab_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.crosstab(bank_calls(spark, tables_dir), "age", "marital")
+    """Age by marital status; the coded statuses are always columns (0 when absent)."""
+    table = stats.crosstab(bank_calls(spark, tables_dir), "age", "marital")
+    for value in MARITAL_VALUES:
+        if value not in table.columns:
+            table = table.withColumn(value, F.lit(0).cast("bigint"))
+    counts = sorted(c for c in table.columns if c != "age_marital")
+    return table.select("age_marital", *counts)
 
 
 def frequent_items_job(spark: SparkSession, tables_dir: str, support: float = 0.3) -> DataFrame:
