@@ -127,8 +127,14 @@ def with_hour_key(rows: DataFrame) -> DataFrame:
 
 
 def write_hour_partitions(rows: DataFrame, path: str) -> None:
-    """Overwrite only the hour partitions present in ``rows`` (dynamic partition overwrite)."""
-    (with_hour_key(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the hour partitions present in ``rows`` (dynamic partition overwrite).
+
+    Rows are rebalanced on the hour first, so each hour is written by one task
+    (or a few, if adaptive execution splits a large hour) instead of a small
+    file per task and hour.
+    """
+    (with_hour_key(rows).hint("rebalance", "hour")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour").parquet(path))
 
 

@@ -4,8 +4,9 @@ Plain Parquet has no ``MERGE``. An upsert here rewrites only the partitions a
 batch touches: it reads their current rows (partition pruning), combines them
 with the batch, checkpoints the result into the shared checkpoint folder so
 the new rows no longer depend on the files about to be replaced, and writes
-with dynamic partition overwrite. Untouched partitions are never read or
-rewritten. The partitions a batch touches are listed on the driver; their
+with dynamic partition overwrite, rebalanced on the partition columns so each
+partition is written by one task (more only if it is large). Untouched
+partitions are never read or rewritten. The partitions a batch touches are listed on the driver; their
 number is bounded by the partitioning (hours or days per batch), not by rows.
 """
 
@@ -60,6 +61,6 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str],
             reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in part.items()])
             for part in touched])
         merged = combine(current.where(in_touched).select(*updates.columns), updates)
-    merged = merged.checkpoint(eager=True)
+    merged = merged.checkpoint(eager=True).hint("rebalance", *partition_cols)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
