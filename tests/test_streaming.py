@@ -88,3 +88,32 @@ def test_dimension_table_keeps_latest(spark, scratch):
         dimension.process_batch(b, bid, f"{scratch}/t")
     got = {r.account_id: r.account_name for r in dimension.read_dimension(spark, f"{scratch}/t").collect()}
     assert got == {1: "a2", 3: "c"}
+
+
+def test_retry_loop_matches_relational_policy(spark, scratch):
+    from tidewater.plans import layers
+    from tidewater.streaming import layers as stream_layers
+    schema = "account_id long, account_name string, segment string, home_city string, " \
+             "credit_limit long, updated_at timestamp"
+    # account 1 appears 25 minutes in, account 2 before everything, account 3 too late, 4 never
+    changes = spark.createDataFrame([
+        (1, "a", "retail", "x", 1, T0 + dt.timedelta(minutes=25)),
+        (1, "a", "smb", "x", 1, T0 + dt.timedelta(minutes=70)),
+        (2, "b", "smb", "y", 1, T0 - dt.timedelta(minutes=1)),
+        (3, "c", "corporate", "z", 1, T0 + dt.timedelta(minutes=200))], schema)
+    rows = [("transactions", 0, i, str(i % 4 + 1), f"{i % 4 + 1},{i},{(T0 + dt.timedelta(minutes=4 * i)):%Y-%m-%d %H:%M:%S}",
+             T0 + dt.timedelta(minutes=4 * i)) for i in range(60)]
+    tx = decoded(spark.createDataFrame(rows, MESSAGE_SCHEMA), keep=["timestamp"])
+    out = f"{scratch}/retry"
+    batches = [tx.where(F.col("offset") < 20), tx.where((F.col("offset") >= 20) & (F.col("offset") < 40)),
+               tx.where(F.col("offset") >= 40)]
+    stream_layers.process_retry_batch(batches[0], 0, changes, out)
+    stream_layers.process_retry_batch(batches[1], 1, changes, out)
+    stream_layers.process_retry_batch(batches[1], 1, changes, out)  # the same batch delivered again
+    stream_layers.process_retry_batch(batches[2], 2, changes, out)
+    stream_layers.drain(spark, changes, out, 3)
+    got = sorted(tuple(r) for r in stream_layers.retry_results(spark, out).collect())
+    want = sorted(tuple(r) for r in layers.retry_join(tx, changes, layers.account_versions(changes)).collect())
+    assert got == want
+    statuses = {r.status for r in stream_layers.retry_results(spark, out).collect()}
+    assert statuses == {"joined", "dead_letter"}
