@@ -22,24 +22,31 @@ PAYLOAD_PATTERN = (r"^([+-]?[0-9]+),([+-]?[0-9]+),"
 TRANSACTION_COLUMNS = COORDINATES + ["account_id", "amount", "transaction_time"]
 
 
-def _field(value: Column, group: int) -> Column:
-    return F.regexp_extract(value, PAYLOAD_PATTERN, group)
-
-
 def parse_payload(value: Column) -> Column:
-    """A struct ``(account_id, amount, transaction_time)``; NULL when the payload does not decode."""
+    """A struct ``(account_id, amount, transaction_time)``; NULL when the payload does not decode.
+
+    One regular expression validates the whole payload; once it matches, the
+    only commas are the two separators, so the fields come from a plain split.
+    """
     shaped = value.rlike(PAYLOAD_PATTERN)
-    account = _field(value, 1).try_cast("bigint")
-    amount = _field(value, 2).try_cast("bigint")
-    when = utc_timestamp_from_text(_field(value, 3))
+    parts = F.split(value, ",", 3)
+    account = F.get(parts, 0).try_cast("bigint")
+    amount = F.get(parts, 1).try_cast("bigint")
+    when = utc_timestamp_from_text(F.get(parts, 2))
     ok = shaped & account.isNotNull() & amount.isNotNull() & when.isNotNull()
     return F.when(ok, F.struct(account.alias("account_id"), amount.alias("amount"),
                                when.alias("transaction_time")))
 
 
 def one_per_coordinate(messages: DataFrame) -> DataFrame:
-    """Rows repeating a (topic, partition, offset) are copies of one message."""
-    return messages.dropDuplicates(COORDINATES)
+    """One row per (topic, partition, offset).
+
+    Rows repeating a coordinate are exact copies of one message (the topic's
+    guarantee), so distinct rows are distinct coordinates; ``distinct`` plans a
+    hash aggregate with map-side combining, where a keyed ``dropDuplicates``
+    would need a sort-based one to carry the string columns.
+    """
+    return messages.distinct()
 
 
 def with_payload(messages: DataFrame) -> DataFrame:

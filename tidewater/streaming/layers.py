@@ -26,6 +26,7 @@ default), so its size follows the arrival rate, not the history.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -126,8 +127,11 @@ def start_retry_loop(messages: DataFrame, changes: DataFrame, out_dir: str, chec
                      available_now: bool = True) -> StreamingQuery:
     """Run the retry loop on a streaming DataFrame of topic messages."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        tx = decoded(one_per_coordinate(batch), keep=["timestamp"])
-        process_retry_batch(tx, batch_id, changes, out_dir)
+        tx = decoded(one_per_coordinate(batch), keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            process_retry_batch(tx, batch_id, changes, out_dir)
+        finally:
+            tx.unpersist()
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -21,6 +21,7 @@ the query's progress so consumers can tell how far the report is complete.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,17 +53,24 @@ def add_amounts(batch_id: int):
 
 
 def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
-    """One micro-batch of decoded-or-not messages (column ``tx``) into quarantine and report."""
-    msgs = batch.dropDuplicates(COORDINATES)
-    bad = msgs.where(F.col("tx").isNull()).select(*COORDINATES, "key", "value", "timestamp")
-    bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-    sums = (msgs.where(F.col("tx").isNotNull())
-            .select(F.col("tx.account_id").alias("account_id"),
-                    utc_hour("tx.transaction_time").alias("log_ts"), F.col("tx.amount").alias("amount"))
-            .groupBy(*REPORT_KEYS).agg(F.sum("amount").alias("amount"))
-            .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-            .withColumn("day", utc_date("log_ts")))
-    upsert_partitions(sums, table_path, REPORT_KEYS, ["day"], combine=add_amounts(batch_id))
+    """One micro-batch of decoded-or-not messages (column ``tx``) into quarantine and report.
+
+    The batch is used by several writes, so it is persisted (memory, then
+    disk) for the duration of the call instead of being re-read and re-decoded.
+    """
+    msgs = batch.dropDuplicates(COORDINATES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = msgs.where(F.col("tx").isNull()).select(*COORDINATES, "key", "value", "timestamp")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        sums = (msgs.where(F.col("tx").isNotNull())
+                .select(F.col("tx.account_id").alias("account_id"),
+                        utc_hour("tx.transaction_time").alias("log_ts"), F.col("tx.amount").alias("amount"))
+                .groupBy(*REPORT_KEYS).agg(F.sum("amount").alias("amount"))
+                .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+                .withColumn("day", utc_date("log_ts")))
+        upsert_partitions(sums, table_path, REPORT_KEYS, ["day"], combine=add_amounts(batch_id))
+    finally:
+        msgs.unpersist()
 
 
 def start_spend_report(messages: DataFrame, table_path: str, quarantine_path: str,
