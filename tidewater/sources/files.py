@@ -22,7 +22,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``doc`` (file name) and ``text`` (whole content)."""
-    return (spark.read.option("wholetext", True).text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("doc"),
                     F.col("value").alias("text")))
 
