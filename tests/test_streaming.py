@@ -107,13 +107,18 @@ def test_retry_loop_matches_relational_policy(spark, scratch):
     out = f"{scratch}/retry"
     batches = [tx.where(F.col("offset") < 20), tx.where((F.col("offset") >= 20) & (F.col("offset") < 40)),
                tx.where(F.col("offset") >= 40)]
-    stream_layers.process_retry_batch(batches[0], 0, changes, out)
-    stream_layers.process_retry_batch(batches[1], 1, changes, out)
-    stream_layers.process_retry_batch(batches[1], 1, changes, out)  # the same batch delivered again
-    stream_layers.process_retry_batch(batches[2], 2, changes, out)
-    stream_layers.drain(spark, changes, out, 3)
+    speed = f"{scratch}/speed"
+    stream_layers.process_retry_batch(batches[0], 0, changes, out, speed_path=speed)
+    stream_layers.process_retry_batch(batches[1], 1, changes, out, speed_path=speed)
+    stream_layers.process_retry_batch(batches[1], 1, changes, out, speed_path=speed)  # delivered again
+    stream_layers.process_retry_batch(batches[2], 2, changes, out, speed_path=speed)
+    stream_layers.drain(spark, changes, out, 3, speed_path=speed)
     got = sorted(tuple(r) for r in stream_layers.retry_results(spark, out).collect())
     want = sorted(tuple(r) for r in layers.retry_join(tx, changes, layers.account_versions(changes)).collect())
     assert got == want
     statuses = {r.status for r in stream_layers.retry_results(spark, out).collect()}
     assert statuses == {"joined", "dead_letter"}
+    relational = layers.retry_join(tx, changes, layers.account_versions(changes)).where("status = 'joined'")
+    want_speed = sorted(tuple(r) for r in layers.layer_aggregate(relational).collect())
+    got_speed = sorted(tuple(r) for r in stream_layers.read_speed_table(spark, speed).collect())
+    assert got_speed == want_speed

@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timecols import utc_hour
+from tidewater.functions.timecols import utc_date, utc_hour
 from tidewater.operators.asof import asof_lookup, version_intervals
 from tidewater.plans import spend
 from tidewater.session import job_dir
@@ -171,12 +171,13 @@ def retry_join_dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def speed_table_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Upsert the speed rows into a keyed hour-partitioned table and read it back."""
+    """Upsert the speed rows into a keyed day-partitioned table and read it back."""
     from tidewater.streaming.upsert import upsert_partitions
     tx, changes, versions = _inputs(spark, tables_dir)
     path = path or job_dir(spark, "speed_table")
     rows = layer_aggregate(retry_join(tx, changes, versions).where(F.col("status") == "joined"))
-    upsert_partitions(with_hour_key(rows), path, keys=["log_ts", "segment"], partition_cols=["hour"])
+    upsert_partitions(rows.withColumn("day", utc_date("log_ts")), path,
+                      keys=["log_ts", "segment"], partition_cols=["day"])
     return read_hour_partitions(spark, path)
 
 

@@ -32,15 +32,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.messages import decoded, one_per_coordinate
+from tidewater.functions.timecols import utc_date
 from tidewater.operators.asof import asof_lookup
-from tidewater.plans.layers import MAX_RETRIES, RETRY_INTERVAL_MICROS, account_versions, lookup_join
+from tidewater.plans.layers import (LAYER_COLUMNS, MAX_RETRIES, RETRY_INTERVAL_MICROS, account_versions,
+                                    layer_aggregate, lookup_join)
 from tidewater.session import ensure_checkpoint_dir, job_dir
 from tidewater.sources.tables import read_table, read_table_stream
-from tidewater.streaming.upsert import read_if_exists
+from tidewater.streaming.upsert import add_measures, read_if_exists, upsert_partitions
 
 TX_COLUMNS = ["topic", "partition", "offset", "account_id", "amount", "transaction_time", "timestamp"]
 RESULT_COLUMNS = ["topic", "partition", "offset", "account_id", "amount", "transaction_time",
                   "status", "attempts", "segment"]
+SPEED_KEYS = ["log_ts", "segment"]
 NEVER = 2 ** 62
 
 
@@ -64,10 +67,32 @@ def process_lookup_batch(tx: DataFrame, batch_id: int, versions: DataFrame, out_
     _write(looked.where(F.col("route") == "retry"), out_dir, "retry", batch_id)
 
 
+def process_speed_batch(joined: DataFrame, batch_id: int, table_path: str) -> None:
+    """Add one batch of joined transactions to the speed table (spend per UTC hour and segment).
+
+    Rows are keyed on (log_ts, segment) and partitioned by UTC day (a day holds
+    24 x segments rows, so finer partitions would only add files); only
+    touched days are rewritten, and a replayed batch is not added twice.
+    """
+    rows = (layer_aggregate(joined).withColumn("day", utc_date("log_ts"))
+            .withColumn("last_batch", F.lit(batch_id).cast("bigint")))
+    upsert_partitions(rows, table_path, SPEED_KEYS, ["day"],
+                      combine=add_measures(SPEED_KEYS, ["txn_count", "amount"], batch_id))
+
+
+def read_speed_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select(*LAYER_COLUMNS)
+
+
 def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, out_dir: str,
                         interval_micros: int = RETRY_INTERVAL_MICROS,
-                        max_retries: int = MAX_RETRIES, clock_micros: int | None = None) -> None:
-    """Advance the retry loop by one batch of new transactions (``TX_COLUMNS``)."""
+                        max_retries: int = MAX_RETRIES, clock_micros: int | None = None,
+                        speed_path: str | None = None) -> None:
+    """Advance the retry loop by one batch of new transactions (``TX_COLUMNS``).
+
+    With ``speed_path``, the transactions joined in this batch also feed the
+    speed table.
+    """
     spark = new_tx.sparkSession
     ensure_checkpoint_dir(spark)
     pending = _latest_before(spark, f"{out_dir}/pending", batch_id)
@@ -96,6 +121,8 @@ def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, ou
     _write(matched.select(*TX_COLUMNS[:-1], F.lit("joined").alias("status"),
                           F.col("__needed").cast("int").alias("attempts"), "segment"),
            out_dir, "joined", batch_id)
+    if speed_path:
+        process_speed_batch(spark.read.parquet(f"{out_dir}/joined/batch={batch_id}"), batch_id, speed_path)
     failed = ~((F.col("__needed") <= max_retries) & (F.col("__needed") <= F.col("__due")))
     dead = staged.where(failed & (F.col("__due") >= max_retries))
     _write(dead.select(*TX_COLUMNS[:-1], F.lit("dead_letter").alias("status"),
@@ -108,12 +135,13 @@ def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, ou
 
 
 def drain(spark: SparkSession, changes: DataFrame, out_dir: str, batch_id: int,
-          interval_micros: int = RETRY_INTERVAL_MICROS, max_retries: int = MAX_RETRIES) -> None:
+          interval_micros: int = RETRY_INTERVAL_MICROS, max_retries: int = MAX_RETRIES,
+          speed_path: str | None = None) -> None:
     """Settle every pending transaction once the input has ended (all attempts become due)."""
     empty = spark.createDataFrame([], "topic string, partition int, offset long, account_id long, "
                                       "amount long, transaction_time timestamp, timestamp timestamp")
     process_retry_batch(empty, batch_id, changes, out_dir, interval_micros, max_retries,
-                        clock_micros=NEVER)
+                        clock_micros=NEVER, speed_path=speed_path)
 
 
 def retry_results(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -124,12 +152,12 @@ def retry_results(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_retry_loop(messages: DataFrame, changes: DataFrame, out_dir: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Run the retry loop on a streaming DataFrame of topic messages."""
+                     available_now: bool = True, speed_path: str | None = None) -> StreamingQuery:
+    """Run the retry loop (and optionally the speed table) on a stream of topic messages."""
     def run(batch: DataFrame, batch_id: int) -> None:
         tx = decoded(one_per_coordinate(batch), keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            process_retry_batch(tx, batch_id, changes, out_dir)
+            process_retry_batch(tx, batch_id, changes, out_dir, speed_path=speed_path)
         finally:
             tx.unpersist()
 
@@ -152,3 +180,15 @@ def retry_join_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     query.awaitTermination()
     drain(spark, changes, out_dir, last_batch_id(spark, out_dir) + 1)
     return retry_results(spark, out_dir)
+
+
+def speed_table_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the retry loop with per-batch speed-table upserts over the messages stream; return the table."""
+    out_dir = out_dir or job_dir(spark, "speed_layer")
+    changes = read_table(spark, tables_dir, "account_changes")
+    speed = f"{out_dir}/speed_table"
+    query = start_retry_loop(read_table_stream(spark, tables_dir, "spend_messages"), changes,
+                             out_dir, f"{out_dir}/_checkpoint", speed_path=speed)
+    query.awaitTermination()
+    drain(spark, changes, out_dir, last_batch_id(spark, out_dir) + 1, speed_path=speed)
+    return read_speed_table(spark, speed)

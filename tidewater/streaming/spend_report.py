@@ -30,28 +30,11 @@ from tidewater.functions.messages import COORDINATES, with_payload
 from tidewater.functions.timecols import utc_date, utc_hour
 from tidewater.session import job_dir
 from tidewater.sources.tables import read_table_stream
-from tidewater.streaming.upsert import upsert_partitions
+from tidewater.streaming.upsert import add_measures, upsert_partitions
 
 REPORT_KEYS = ["account_id", "log_ts"]
 
 
-def add_amounts(batch_id: int):
-    """Combine for ``upsert_partitions``: add batch sums to rows this batch has not changed yet."""
-    def combine(current: DataFrame, updates: DataFrame) -> DataFrame:
-        cur = current.alias("c")
-        upd = updates.alias("u")
-        joined = cur.join(upd, REPORT_KEYS, "full_outer")
-        fresh = F.col("c.last_batch").isNull() | (F.col("c.last_batch") < F.lit(batch_id))
-        add = F.when(F.col("u.amount").isNotNull() & fresh, F.col("u.amount")).otherwise(F.lit(0))
-        return joined.select(
-            *REPORT_KEYS,
-            (F.coalesce(F.col("c.amount"), F.lit(0)) + add).alias("amount"),
-            F.when(F.col("u.amount").isNotNull(), F.lit(batch_id))
-             .otherwise(F.col("c.last_batch")).cast("bigint").alias("last_batch"),
-            F.coalesce(F.col("c.day"), F.col("u.day")).alias("day"))
-    return combine
-
-
 def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
     """One micro-batch of decoded-or-not messages (column ``tx``) into quarantine and report.
 
@@ -68,7 +51,8 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
                 .groupBy(*REPORT_KEYS).agg(F.sum("amount").alias("amount"))
                 .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
                 .withColumn("day", utc_date("log_ts")))
-        upsert_partitions(sums, table_path, REPORT_KEYS, ["day"], combine=add_amounts(batch_id))
+        upsert_partitions(sums, table_path, REPORT_KEYS, ["day"],
+                          combine=add_measures(REPORT_KEYS, ["amount"], batch_id))
     finally:
         msgs.unpersist()
 

@@ -57,10 +57,42 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str],
     if current is None:
         merged = combine(updates.limit(0), updates)
     else:
-        in_touched = reduce(lambda a, b: a | b, [
-            reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in part.items()])
-            for part in touched])
+        if len(partition_cols) == 1:
+            col = partition_cols[0]
+            values = [p[col] for p in touched if p[col] is not None]
+            in_touched = F.col(col).isin(values)
+            if len(values) < len(touched):
+                in_touched = in_touched | F.col(col).isNull()
+        else:
+            in_touched = reduce(lambda a, b: a | b, [
+                reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in part.items()])
+                for part in touched])
         merged = combine(current.where(in_touched).select(*updates.columns), updates)
     merged = merged.checkpoint(eager=True).hint("rebalance", *partition_cols)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+
+
+def add_measures(keys: list[str], measures: list[str], batch_id: int) -> Combine:
+    """Combine that adds a batch's measures to stored rows, once per batch.
+
+    Stored rows carry ``last_batch``, the last batch that changed them; a batch
+    is added only to rows with an older ``last_batch``, so replaying a batch
+    (after a crash, or a double delivery) changes nothing. Keys compare
+    NULL-safe, so a NULL key (such as an unknown segment) is its own row.
+    """
+    def combine(current: DataFrame, updates: DataFrame) -> DataFrame:
+        others = [c for c in updates.columns if c not in keys + measures + ["last_batch"]]
+        cur = current.select(*[F.col(c).alias(f"__c_{c}") for c in current.columns])
+        cond = reduce(lambda a, b: a & b, [F.col(f"__c_{k}").eqNullSafe(F.col(k)) for k in keys])
+        joined = cur.join(updates, cond, "full_outer")
+        has_update = reduce(lambda a, b: a | b, [F.col(m).isNotNull() for m in measures])
+        fresh = F.col("__c_last_batch").isNull() | (F.col("__c_last_batch") < F.lit(batch_id))
+        return joined.select(
+            *[F.when(has_update, F.col(k)).otherwise(F.col(f"__c_{k}")).alias(k) for k in keys],
+            *[(F.coalesce(F.col(f"__c_{m}"), F.lit(0))
+               + F.when(has_update & fresh, F.col(m)).otherwise(F.lit(0))).alias(m) for m in measures],
+            F.when(has_update, F.lit(batch_id)).otherwise(F.col("__c_last_batch"))
+             .cast("bigint").alias("last_batch"),
+            *[F.coalesce(F.col(f"__c_{c}"), F.col(c)).alias(c) for c in others])
+    return combine
