@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from tidewater.operators.asof import asof_lookup, version_intervals
 from tidewater.plans import layers
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import functions as F
-
 from tidewater.functions.marker import mark_words, marker_gaps
 from tidewater.functions.text import text_tokens
 from tidewater.plans import text
