@@ -36,7 +36,7 @@ from tidewater.functions.timecols import utc_date
 from tidewater.operators.asof import asof_lookup
 from tidewater.plans.layers import (LAYER_COLUMNS, MAX_RETRIES, RETRY_INTERVAL_MICROS, account_versions,
                                     layer_aggregate, lookup_join)
-from tidewater.session import ensure_checkpoint_dir, job_dir
+from tidewater.session import job_dir
 from tidewater.sources.tables import read_table, read_table_stream
 from tidewater.streaming.upsert import add_measures, read_if_exists, upsert_partitions
 
@@ -94,7 +94,6 @@ def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, ou
     speed table.
     """
     spark = new_tx.sparkSession
-    ensure_checkpoint_dir(spark)
     pending = _latest_before(spark, f"{out_dir}/pending", batch_id)
     clock = _latest_before(spark, f"{out_dir}/clock", batch_id)
     prev_now = clock.first()["now"] if clock is not None else None
@@ -113,25 +112,35 @@ def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, ou
     due = F.least(F.floor((F.lit(now) - t) / F.lit(interval_micros)), F.lit(max_retries))
     staged = (work.join(firsts, "account_id", "left")
               .withColumn("__needed", needed).withColumn("__due", due)
-              .checkpoint(eager=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        _settle(staged, batch_id, changes, out_dir, interval_micros, max_retries, speed_path)
+    finally:
+        staged.unpersist()
+    _write(spark.createDataFrame([(now,)], "now long"), out_dir, "clock", batch_id)
+
 
-    joins = staged.where((F.col("__needed") <= max_retries) & (F.col("__needed") <= F.col("__due")))
+def _settle(staged: DataFrame, batch_id: int, changes: DataFrame, out_dir: str,
+            interval_micros: int, max_retries: int, speed_path: str | None) -> None:
+    """Write this batch's joined, dead-letter and still-pending transactions."""
+    spark = staged.sparkSession
+    t = F.unix_micros("timestamp")
+    succeeds = (F.col("__needed") <= max_retries) & (F.col("__needed") <= F.col("__due"))
     probe = F.timestamp_micros(t + F.col("__needed") * F.lit(interval_micros))
-    matched = asof_lookup(joins, account_versions(changes), "account_id", probe, "updated_at", how="inner")
+    matched = asof_lookup(staged.where(succeeds), account_versions(changes), "account_id", probe,
+                          "updated_at", how="inner")
     _write(matched.select(*TX_COLUMNS[:-1], F.lit("joined").alias("status"),
                           F.col("__needed").cast("int").alias("attempts"), "segment"),
            out_dir, "joined", batch_id)
     if speed_path:
         process_speed_batch(spark.read.parquet(f"{out_dir}/joined/batch={batch_id}"), batch_id, speed_path)
-    failed = ~((F.col("__needed") <= max_retries) & (F.col("__needed") <= F.col("__due")))
-    dead = staged.where(failed & (F.col("__due") >= max_retries))
+    dead = staged.where(~succeeds & (F.col("__due") >= max_retries))
     _write(dead.select(*TX_COLUMNS[:-1], F.lit("dead_letter").alias("status"),
                        F.lit(max_retries + 1).alias("attempts"), F.lit(None).cast("string").alias("segment")),
            out_dir, "dead_letter", batch_id)
-    waiting = staged.where(failed & (F.col("__due") < max_retries))
+    waiting = staged.where(~succeeds & (F.col("__due") < max_retries))
     _write(waiting.select(*TX_COLUMNS, (F.col("__due") + 1).cast("int").alias("next_attempt")),
            out_dir, "pending", batch_id)
-    _write(spark.createDataFrame([(now,)], "now long"), out_dir, "clock", batch_id)
 
 
 def drain(spark: SparkSession, changes: DataFrame, out_dir: str, batch_id: int,
