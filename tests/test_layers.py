@@ -107,3 +107,15 @@ def test_current_accounts_retention(spark):
             (3, "y", None, "c", 5, T0 + dt.timedelta(days=41))]
     got = {r.account_id: r.account_name for r in layers.current_accounts(changes_df(spark, rows)).collect()}
     assert got == {1: "new", 3: "y"}
+
+
+def test_hourly_refresh_replaces_only_its_hours(spark, scratch):
+    rows = [(1, "a", "retail", "c", 1, T0)]
+    schema = "account_id long, amount long, transaction_time timestamp"
+    versions = layers.account_versions(changes_df(spark, rows))
+    first = spark.createDataFrame([(1, 10, T0 + dt.timedelta(hours=h)) for h in range(3)], schema)
+    layers.write_hour_partitions(layers.batch_layer(first, versions), scratch)
+    again = spark.createDataFrame([(1, 99, T0 + dt.timedelta(hours=1, minutes=5))], schema)
+    layers.write_hour_partitions(layers.batch_layer(again, versions), scratch)
+    got = {naive_utc(r.log_ts).hour: r.amount for r in layers.read_hour_partitions(spark, scratch).collect()}
+    assert got == {0: 10, 1: 99, 2: 10}

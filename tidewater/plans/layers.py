@@ -181,8 +181,18 @@ def speed_table_job(spark: SparkSession, tables_dir: str, path: str | None = Non
     return read_hour_partitions(spark, path)
 
 
-def batch_layer_refresh_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def batch_layer_refresh_job(spark: SparkSession, tables_dir: str, path: str | None = None,
+                            hours: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+    """Recompute the batch table and overwrite the hour partitions recomputed.
+
+    Without ``hours`` every hour is rebuilt (a backfill). With ``hours =
+    (start, end)`` only transactions in ``[start, end)`` are read and only
+    those hours' partitions are replaced, as the hourly schedule runs it.
+    """
     tx, _, versions = _inputs(spark, tables_dir)
+    if hours is not None:
+        tx = tx.where((F.col("transaction_time") >= F.lit(hours[0]))
+                      & (F.col("transaction_time") < F.lit(hours[1])))
     path = path or job_dir(spark, "batch_layer")
     write_hour_partitions(batch_layer(tx, versions), path)
     return read_hour_partitions(spark, path)
