@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.messages import decoded, one_per_coordinate, undecodable
+from tidewater.functions.messages import decoded, one_per_coordinate, undecodable, with_payload
 from tidewater.functions.timecols import MICROS_PER_HOUR, utc_hour, utc_text
 from tidewater.operators.cogroup import cogroup
 from tidewater.operators.watermark import replay_watermark
@@ -112,13 +112,20 @@ def account_bags(tx: DataFrame, changes: DataFrame, bad: DataFrame) -> DataFrame
 
 # ------------------------------------------------------------------ jobs
 
-def decode_transactions_job(spark: SparkSession, tables_dir: str,
-                            quarantine_path: str | None = None) -> DataFrame:
-    """Typed transactions; undecodable messages go to a quarantine folder."""
-    msgs = messages(spark, tables_dir)
-    undecodable(msgs).write.mode("errorifexists").parquet(
-        quarantine_path or job_dir(spark, "decode_transactions") + "/quarantine")
-    return decoded(msgs)
+def decode_transactions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed transactions and quarantined messages, written in one pass over the topic.
+
+    Every message is written once, partitioned by ``status`` (``decoded`` or
+    ``quarantined``); the decoded partition is returned read back.
+    """
+    out_dir = out_dir or job_dir(spark, "decode_transactions")
+    msgs = with_payload(messages(spark, tables_dir))
+    status = F.when(F.col("tx").isNotNull(), F.lit("decoded")).otherwise(F.lit("quarantined"))
+    (msgs.select("topic", "partition", "offset", "key", "value", "timestamp",
+                 "tx.account_id", "tx.amount", "tx.transaction_time", status.alias("status"))
+     .write.mode("errorifexists").partitionBy("status").parquet(out_dir))
+    return spark.read.parquet(f"{out_dir}/status=decoded").select(
+        "topic", "partition", "offset", "account_id", "amount", "transaction_time")
 
 
 def hourly_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
