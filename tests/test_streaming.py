@@ -122,3 +122,28 @@ def test_retry_loop_matches_relational_policy(spark, scratch):
     want_speed = sorted(tuple(r) for r in layers.layer_aggregate(relational).collect())
     got_speed = sorted(tuple(r) for r in stream_layers.read_speed_table(spark, speed).collect())
     assert got_speed == want_speed
+
+
+def test_windowed_averages_close_and_drop_late_rows(spark, scratch):
+    from tidewater.streaming.windows import start_windowed_average
+    src = f"{scratch}/src"
+    # one message per file and micro-batch: 10 at 00:10, 1 at 09:00, 1 at 09:30, a late 5 at 00:20,
+    # then a message two days later that moves the watermark past every earlier window
+    events = [(10, "2024-03-01 00:10:00"), (1, "2024-03-01 09:00:00"), (1, "2024-03-01 09:30:00"),
+              (5, "2024-03-01 00:20:00"), (7, "2024-03-03 00:00:00")]
+    for i, (amount, at) in enumerate(events):
+        row = [("transactions", 0, i, "1", f"1,{amount},{at}", T0 + dt.timedelta(hours=10, seconds=i))]
+        spark.createDataFrame(row, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{src}/m{i}")
+    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(src))
+    q = start_windowed_average(stream, f"{scratch}/tumbling", f"{scratch}/ck1", "1 hour")
+    q.awaitTermination()
+    got = {r.log_ts.astimezone(UTC).replace(tzinfo=None) if r.log_ts.tzinfo else r.log_ts: r.amount
+           for r in spark.read.parquet(f"{scratch}/tumbling").collect()}
+    assert got == {dt.datetime(2024, 3, 1, 0): 10, dt.datetime(2024, 3, 1, 9): 1}
+    q = start_windowed_average(stream, f"{scratch}/sliding", f"{scratch}/ck2", "5 hours", "1 hour")
+    q.awaitTermination()
+    sliding = {r.log_ts.astimezone(UTC).replace(tzinfo=None) if r.log_ts.tzinfo else r.log_ts: r.amount
+               for r in spark.read.parquet(f"{scratch}/sliding").collect()}
+    assert sliding[dt.datetime(2024, 3, 1, 0)] == 10 and sliding[dt.datetime(2024, 3, 1, 5)] == 1
+    assert len(sliding) == 10
