@@ -147,3 +147,22 @@ def test_windowed_averages_close_and_drop_late_rows(spark, scratch):
                for r in spark.read.parquet(f"{scratch}/sliding").collect()}
     assert sliding[dt.datetime(2024, 3, 1, 0)] == 10 and sliding[dt.datetime(2024, 3, 1, 5)] == 1
     assert len(sliding) == 10
+
+
+def test_lookup_batches_route_like_the_batch_join(spark, scratch):
+    from tidewater.plans import layers
+    from tidewater.streaming import layers as stream_layers
+    schema = "account_id long, account_name string, segment string, home_city string, " \
+             "credit_limit long, updated_at timestamp"
+    changes = spark.createDataFrame([(1, "a", "retail", "x", 5, T0 + dt.timedelta(minutes=30)),
+                                     (2, "b", None, "y", None, T0 - dt.timedelta(days=1))], schema)
+    versions = layers.account_versions(changes)
+    rows = message_rows(40)
+    tx = decoded(spark.createDataFrame(rows, MESSAGE_SCHEMA), keep=["timestamp"])
+    stream_layers.process_lookup_batch(tx.where("offset < 20"), 0, versions, scratch)
+    stream_layers.process_lookup_batch(tx.where("offset >= 20"), 1, versions, scratch)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/joined").drop("batch").unionByName(
+        spark.read.parquet(f"{scratch}/retry").drop("batch")).collect())
+    want = sorted(tuple(r) for r in layers.lookup_join(tx, versions).collect())
+    assert got == want
+    assert {r.route for r in spark.read.parquet(f"{scratch}/retry").collect()} == {"retry"}
