@@ -98,3 +98,12 @@ def test_cogroup_and_flatten(spark):
     pairs = Counter(tuple(r) for r in lottery.plate_pairs(lottery.plate_bags(apply, lucky)).collect())
     joined = Counter((c, b, w) for b, c in TICKETS for w, c2 in WINS if c == c2)
     assert pairs == joined
+
+
+def test_repeat_winners(spark):
+    apply = spark.createDataFrame([("201601", "c2"), ("201602", "c2"), ("201602", "c2"), ("201605", "c2"),
+                                   ("201607", "c2"), ("201601", "c5")], "batch_num string, car_num string")
+    lucky = spark.createDataFrame([("201601", "c2"), ("201607", "c2"), ("201607", "c2"), ("201601", "c5")],
+                                  "batch_num string, car_num string")
+    got = [tuple(r) for r in lottery.repeat_winners(apply, lucky).collect()]
+    assert got == [("c2", 2, "201601", "201607", 2)]

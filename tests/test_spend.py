@@ -106,3 +106,14 @@ def test_report_messages(spark):
     df = spark.createDataFrame([(7, dt.datetime(2024, 3, 1, 5, tzinfo=UTC), -3)], "account_id long, log_ts timestamp, amount long")
     r = spend.report_messages(df).first()
     assert (r.key, r.value) == ("7", "7,2024-03-01 05:00:00,-3")
+
+
+def test_report_revisions_count_late_messages(spark):
+    # made-up messages: two arrive after their hour ended (one hour revised twice), one on time
+    rows = [("transactions", 0, 0, "1", "1,5,2024-03-01 00:10:00", T0 + dt.timedelta(minutes=20)),
+            ("transactions", 0, 1, "1", "1,7,2024-03-01 00:30:00", T0 + dt.timedelta(hours=2)),
+            ("transactions", 0, 2, "1", "1,3,2024-03-01 00:40:00", T0 + dt.timedelta(hours=3)),
+            ("transactions", 0, 3, "2", "2,4,2024-03-01 01:00:00", T0 + dt.timedelta(hours=1))]
+    tx = decoded(msgs(spark, rows), keep=["timestamp"])
+    got = [tuple(r) for r in spend.report_revisions(tx).collect()]
+    assert got == [(dt.date(2024, 3, 1), 1, 2, 10)]

@@ -142,6 +142,27 @@ def plate_pairs(bags: DataFrame) -> DataFrame:
     return flatten_pairs(bags, "car_num", "tickets", "wins", "apply_batch", "win_batch")
 
 
+def repeat_winners(apply: DataFrame, lucky: DataFrame) -> DataFrame:
+    """Applicants who won in more than one draw: wins, first and last winning draw,
+    and the draws they entered strictly between those two wins.
+
+    Checks the re-entry rule (winners leave, a few re-enter and win again).
+    Winner rows are de-duplicated per draw; entries count distinct draws.
+    """
+    wins = (lucky.select("car_num", "batch_num").distinct()
+            .groupBy("car_num").agg(F.count(F.lit(1)).alias("wins"),
+                                    F.min("batch_num").alias("first_win"),
+                                    F.max("batch_num").alias("last_win"))
+            .where(F.col("wins") > 1))
+    entries = apply.select("car_num", "batch_num").distinct().join(wins, "car_num")
+    between = (entries.where((F.col("batch_num") > F.col("first_win"))
+                             & (F.col("batch_num") < F.col("last_win")))
+               .groupBy("car_num").agg(F.count(F.lit(1)).alias("draws_between")))
+    return (wins.join(between, "car_num", "left").na.fill(0, ["draws_between"])
+            .select("car_num", F.col("wins").cast("bigint").alias("wins"), "first_win", "last_win",
+                    F.col("draws_between").cast("bigint").alias("draws_between")))
+
+
 # ------------------------------------------------------------------ jobs
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -190,6 +211,10 @@ def never_won_job(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SIN
     return never_won(*load_plates(spark, tables_dir), since=since)
 
 
+def repeat_winners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_winners(*load_plates(spark, tables_dir))
+
+
 def cogroup_plates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plate_bags(*load_plates(spark, tables_dir))
 
@@ -303,3 +328,12 @@ SELECT k.car_num,
   coalesce((SELECT list(batch_num ORDER BY batch_num) FROM plate_winners w WHERE w.car_num = k.car_num), []) AS wins
 FROM k
 """
+
+REPEAT_WINNERS_SQL = """
+WITH w AS (SELECT car_num, count(*) AS wins, min(batch_num) AS first_win, max(batch_num) AS last_win
+           FROM (SELECT DISTINCT car_num, batch_num FROM plate_winners) GROUP BY car_num HAVING count(*) > 1)
+SELECT w.car_num, w.wins, w.first_win, w.last_win,
+       (SELECT count(DISTINCT a.batch_num) FROM plate_applications a
+        WHERE a.car_num = w.car_num AND a.batch_num > w.first_win AND a.batch_num < w.last_win) AS draws_between
+FROM w
+"""

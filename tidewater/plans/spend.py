@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.messages import decoded, one_per_coordinate, undecodable, with_payload
-from tidewater.functions.timecols import MICROS_PER_HOUR, utc_hour, utc_text
+from tidewater.functions.timecols import MICROS_PER_HOUR, utc_date, utc_hour, utc_text
 from tidewater.operators.cogroup import cogroup
 from tidewater.operators.watermark import replay_watermark
 from tidewater.session import job_dir
@@ -110,6 +110,22 @@ def account_bags(tx: DataFrame, changes: DataFrame, bad: DataFrame) -> DataFrame
     }, key="account_id")
 
 
+def report_revisions(tx_with_arrival: DataFrame) -> DataFrame:
+    """Per UTC day: hourly totals revised after their hour ended, and the late messages behind them.
+
+    A message revises a closed hour when it arrives (broker time) at or after
+    the end of the hour its transaction falls in. This sizes how often readers
+    of the live report see an already finished hour change.
+    """
+    hour = utc_hour("transaction_time")
+    late = tx_with_arrival.where(
+        F.unix_micros("timestamp") >= F.unix_micros(hour) + F.lit(MICROS_PER_HOUR))
+    return (late.groupBy(utc_date(hour).alias("day"))
+            .agg(F.count_distinct("account_id", hour).alias("revised_hours"),
+                 F.count(F.lit(1)).alias("late_messages"),
+                 F.sum("amount").alias("late_amount")))
+
+
 # ------------------------------------------------------------------ jobs
 
 def decode_transactions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,6 +144,10 @@ def decode_transactions_job(spark: SparkSession, tables_dir: str, out_dir: str |
         "topic", "partition", "offset", "account_id", "amount", "transaction_time")
 
 
+def spend_report_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_revisions(transactions(spark, tables_dir, keep=["timestamp"]))
+
+
 def hourly_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_spend(transactions(spark, tables_dir))
 
@@ -213,3 +233,11 @@ SELECT k.account_id,
   coalesce((SELECT list("offset" ORDER BY "offset") FROM bad WHERE bad.account_id = k.account_id), []) AS bad_offsets
 FROM k
 """
+
+SPEND_REPORT_REVISIONS_SQL = _DECODED_CTE + """
+SELECT CAST(date_trunc('hour', transaction_time) AS DATE) AS day,
+       count(DISTINCT (account_id, date_trunc('hour', transaction_time))) AS revised_hours,
+       count(*) AS late_messages, sum(amount)::BIGINT AS late_amount
+FROM d WHERE "timestamp" >= date_trunc('hour', transaction_time) + INTERVAL 1 HOUR
+GROUP BY 1
+"""
