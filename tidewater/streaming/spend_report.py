@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.messages import COORDINATES, with_payload
+from tidewater.functions.messages import COORDINATES, one_per_coordinate, with_payload
 from tidewater.functions.timecols import utc_date, utc_hour
 from tidewater.session import job_dir
 from tidewater.sources.tables import read_table_stream
@@ -41,7 +41,7 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
     The batch is used by several writes, so it is persisted (memory, then
     disk) for the duration of the call instead of being re-read and re-decoded.
     """
-    msgs = batch.dropDuplicates(COORDINATES).persist(StorageLevel.MEMORY_AND_DISK)
+    msgs = one_per_coordinate(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = msgs.where(F.col("tx").isNull()).select(*COORDINATES, "key", "value", "timestamp")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
