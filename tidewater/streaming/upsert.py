@@ -6,8 +6,9 @@ with the batch, checkpoints the result into the shared checkpoint folder so
 the new rows no longer depend on the files about to be replaced, and writes
 with dynamic partition overwrite, rebalanced on the partition columns so each
 partition is written by one task (more only if it is large). Untouched
-partitions are never read or rewritten. The partitions a batch touches are listed on the driver; their
-number is bounded by the partitioning (hours or days per batch), not by rows.
+partitions are never read or rewritten. The partitions a batch touches are
+listed on the driver; their number is bounded by the partitioning (hours or
+days per batch), not by rows.
 """
 
 from __future__ import annotations
