@@ -21,10 +21,11 @@ def many_files(spark, path, n=12, rows=500):
 def test_compact_into_files(spark, scratch):
     many_files(spark, scratch)
     before = sorted(tuple(r) for r in spark.read.parquet(scratch).collect())
-    maintenance.compact_into_files(spark, scratch, 3)
+    replaced = maintenance.compact_into_files(spark, scratch, 3)
     assert len(data_files(scratch)) == 3
     assert sorted(tuple(r) for r in spark.read.parquet(scratch).collect()) == before
-    assert not [p for p in os.listdir(os.path.dirname(scratch)) if ".staging-" in p or ".replaced-" in p]
+    assert not [p for p in os.listdir(os.path.dirname(scratch)) if ".staging-" in p]
+    assert len(data_files(replaced)) == 12
 
 
 def test_compact_to_size_at_least_one_file(spark, scratch):
@@ -37,8 +38,9 @@ def test_compact_to_size_at_least_one_file(spark, scratch):
 def test_compact_partition_leaves_others(spark, scratch):
     (spark.range(600).selectExpr("id", "id % 3 AS k").repartition(10).write.partitionBy("k").parquet(scratch))
     other = {f: os.path.getmtime(f"{scratch}/k=1/{f}") for f in data_files(f"{scratch}/k=1")}
-    maintenance.compact_partition(spark, scratch, {"k": 0}, 1)
+    replaced = maintenance.compact_partition(spark, scratch, {"k": 0}, 1)
     assert len(data_files(f"{scratch}/k=0")) == 1
+    assert not replaced.startswith(scratch + "/") and len(data_files(replaced)) > 1
     assert {f: os.path.getmtime(f"{scratch}/k=1/{f}") for f in data_files(f"{scratch}/k=1")} == other
     assert spark.read.parquet(scratch).count() == 600
 

@@ -7,8 +7,8 @@ stores alike), so listing and copying spread over the cluster:
   of a level listed by some task, each level checkpointed so later levels
   never re-list earlier ones;
 - compaction rewrites into a uniquely named staging folder next to the table,
-  checks the row count, and only then swaps folders, keeping the old files
-  until the swap has succeeded;
+  checks the row count, and only then swaps folders; the replaced files are
+  set aside in a sibling folder (returned to the caller), never deleted here;
 - the copy turns the inventory into a manifest spread over ``max_tasks``
   tasks that stream bytes file by file and report one status row per file.
 
@@ -108,25 +108,30 @@ def data_bytes(spark: SparkSession, path: str) -> int:
 
 # ------------------------------------------------------------------ compaction
 
-def _swap(old: str, new: str) -> None:
-    """Replace folder ``old`` by folder ``new``; the old files are removed only after the swap."""
+def _swap(old: str, new: str) -> str:
+    """Put folder ``new`` in the place of folder ``old``; returns where the old files now are.
+
+    The old files are set aside next to the table, never deleted here: removing
+    a table's previous files is left to whoever owns the table, once they have
+    checked the new one.
+    """
     fsys, old_p = filesystem(old)
     _, new_p = filesystem(new)
-    backup = f"{old_p.rstrip('/')}.replaced-{uuid.uuid4().hex}"
-    fsys.move(old_p, backup)
+    replaced = f"{old_p.rstrip('/')}.replaced-{uuid.uuid4().hex}"
+    fsys.move(old_p, replaced)
     try:
         fsys.move(new_p, old_p)
     except Exception:
-        fsys.move(backup, old_p)
+        fsys.move(replaced, old_p)
         raise
-    fsys.delete_dir(backup)
+    return replaced
 
 
 def _staging(path: str) -> str:
     return f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
 
 
-def _rewrite_checked(spark: SparkSession, rows: DataFrame, target: str, n_files: int) -> None:
+def _rewrite_checked(spark: SparkSession, rows: DataFrame, target: str, n_files: int) -> str:
     expected = rows.count()
     staging = _staging(target)
     rows.repartition(n_files).write.parquet(staging)
@@ -135,12 +140,15 @@ def _rewrite_checked(spark: SparkSession, rows: DataFrame, target: str, n_files:
         fsys, staged = filesystem(staging)
         fsys.delete_dir(staged)
         raise RuntimeError(f"compaction of {target} wrote {written} rows, expected {expected}")
-    _swap(target, staging)
+    return _swap(target, staging)
 
 
-def compact_into_files(spark: SparkSession, path: str, n_files: int) -> None:
-    """Rewrite the (unpartitioned) Parquet table at ``path`` as ``n_files`` files, rows unchanged."""
-    _rewrite_checked(spark, spark.read.parquet(path), path, n_files)
+def compact_into_files(spark: SparkSession, path: str, n_files: int) -> str:
+    """Rewrite the (unpartitioned) Parquet table at ``path`` as ``n_files`` files, rows unchanged.
+
+    Returns the folder now holding the replaced files.
+    """
+    return _rewrite_checked(spark, spark.read.parquet(path), path, n_files)
 
 
 def compact_to_size(spark: SparkSession, path: str, target_bytes: int = 128 * 1024 * 1024) -> int:
@@ -154,10 +162,33 @@ def partition_dir(path: str, spec: dict[str, object]) -> str:
     return "/".join([path.rstrip("/")] + [f"{k}={v}" for k, v in spec.items()])
 
 
-def compact_partition(spark: SparkSession, path: str, spec: dict[str, object], n_files: int = 1) -> None:
-    """Compact only the partition ``spec`` of a partitioned table; other partitions are untouched."""
+def compact_partition(spark: SparkSession, path: str, spec: dict[str, object], n_files: int = 1) -> str:
+    """Compact only the partition ``spec`` of a partitioned table; other partitions are untouched.
+
+    The replaced files are set aside outside the table folder (a sibling of
+    the table), so readers of the table never see them; returns that folder.
+    """
     target = partition_dir(path, spec)
-    _rewrite_checked(spark, spark.read.parquet(target), target, n_files)
+    rows = spark.read.parquet(target)
+    expected = rows.count()
+    staging = _staging(path)
+    rows.repartition(n_files).write.parquet(staging)
+    written = spark.read.parquet(staging).count()
+    fsys, staged = filesystem(staging)
+    if written != expected:
+        fsys.delete_dir(staged)
+        raise RuntimeError(f"compaction of {target} wrote {written} rows, expected {expected}")
+    _, target_p = filesystem(target)
+    name = target_p.rstrip("/").rsplit("/", 1)[-1]
+    replaced = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}/{name}"
+    fsys.create_dir(replaced.rsplit("/", 1)[0], recursive=True)
+    fsys.move(target_p, filesystem(replaced)[1])
+    try:
+        fsys.move(staged, target_p)
+    except Exception:
+        fsys.move(filesystem(replaced)[1], target_p)
+        raise
+    return replaced
 
 
 def create_partitioned_table(spark: SparkSession, name: str, schema: T.StructType,
