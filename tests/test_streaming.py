@@ -166,3 +166,15 @@ def test_lookup_batches_route_like_the_batch_join(spark, scratch):
     want = sorted(tuple(r) for r in layers.lookup_join(tx, versions).collect())
     assert got == want
     assert {r.route for r in spark.read.parquet(f"{scratch}/retry").collect()} == {"retry"}
+
+
+def test_table_stream_reads_folder_tables_in_bounded_batches(spark, scratch):
+    from tidewater.sources.tables import read_table_stream
+    rows = message_rows(30)
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(3).write.parquet(f"{scratch}/spend_messages.parquet")
+    seen = []
+    q = (read_table_stream(spark, scratch, "spend_messages", max_files_per_trigger=1).writeStream
+         .foreachBatch(lambda df, bid: seen.append(df.count()))
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sum(seen) == 30 and len([n for n in seen if n]) == 3

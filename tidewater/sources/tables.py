@@ -6,9 +6,12 @@ schema, so a drifted file fails fast instead of silently changing types.
 
 from __future__ import annotations
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidewater.operators.maintenance import filesystem
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -130,14 +133,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = 256) -> DataFrame:
     """Read one warehouse table as a file stream with its declared schema.
 
-    The folder is watched for files named like the table, so new files landed
-    next to it by an upstream writer become new micro-batches.
+    A table stored as a folder of part files is streamed from that folder, so
+    files landed in it become new micro-batches, at most
+    ``max_files_per_trigger`` files each. A table stored as a single file is
+    streamed from its parent folder, restricted to files named like the table.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    path = table_path(tables_dir, name)
+    fsys, local = filesystem(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if fsys.get_file_info(local).type == pafs.FileType.Directory:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
