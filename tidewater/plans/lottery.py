@@ -13,6 +13,7 @@ per-applicant aggregates instead (``a x b`` rather than materialising the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,6 +232,9 @@ def lottery_analysis_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     back from it.
     """
     apply, lucky = load_plates(spark, tables_dir)
+    # Seven results read the same two tables: keep them (memory, then disk) for the job.
+    apply = apply.persist(StorageLevel.MEMORY_AND_DISK)
+    lucky = lucky.persist(StorageLevel.MEMORY_AND_DISK)
     out_dir = out_dir or job_dir(spark, "lottery_analysis")
     results = {
         "headcounts": headcounts(apply, lucky),
@@ -242,12 +246,17 @@ def lottery_analysis_job(spark: SparkSession, tables_dir: str, out_dir: str | No
         "rate_by_multiplier": rate_by_multiplier(apply, lucky, since),
     }
     summary = None
-    for name, df in results.items():
-        path = f"{out_dir}/{name}"
-        back = _written(df, path)
-        row = back.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("result"), F.lit(path).alias("path"), "rows")
-        summary = row if summary is None else summary.unionByName(row)
+    try:
+        for name, df in results.items():
+            path = f"{out_dir}/{name}"
+            sink_csv(df, path)
+            back = spark.read.schema(df.schema).csv(path)
+            row = back.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("result"), F.lit(path).alias("path"), "rows")
+            summary = row if summary is None else summary.unionByName(row)
+    finally:
+        apply.unpersist()
+        lucky.unpersist()
     return summary
 
 
