@@ -86,3 +86,27 @@ def test_insert_rebalanced_one_file_per_small_partition(spark, scratch):
         if part.startswith("d="):
             assert len(data_files(f"{scratch}/{part}")) == 1
     assert spark.table(name).count() == 2000
+
+
+def test_copy_reports_failures_when_asked(spark, scratch):
+    src, dst = f"{scratch}/src", f"{scratch}/dst"
+    tree(src)
+    os.makedirs(f"{dst}/a/b/data.bin/blocker")  # a folder where a file must go: that copy fails
+    report = {r.path: r.status for r in
+              maintenance.copy_dataset(spark, src, dst, overwrite=True, ignore_failures=True).collect()}
+    assert report["a/b/data.bin"].startswith("failed") and report["_SUCCESS"] == "copied"
+    with pytest.raises(Exception):
+        maintenance.copy_dataset(spark, src, dst, overwrite=True).collect()
+
+
+def test_topic_file_sink_round_trip(spark, scratch):
+    from pyspark.sql import functions as F
+    from tidewater.sources.tables import MESSAGE_SCHEMA
+    from tidewater.sources.topics import keyed_messages, read_topic_files, start_topic_publish
+    import datetime as dt
+    rows = [("transactions", 0, i, str(i), f"{i},1,2024-03-01 00:00:00", dt.datetime(2024, 3, 1)) for i in range(5)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/in")
+    stream = keyed_messages(read_topic_files(spark, f"{scratch}/in"), "key", F.col("value"))
+    for _ in range(2):
+        start_topic_publish(stream, f"{scratch}/ck", path=f"{scratch}/out").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 5

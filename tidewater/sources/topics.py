@@ -47,3 +47,20 @@ def keyed_messages(df: DataFrame, key: str, value: Column, int_keys: bool = Fals
 def write_topic(messages: DataFrame, topic: str, options: dict[str, str]) -> None:
     """Publish key/value rows to ``topic`` (batch write)."""
     messages.write.format("kafka").options(**options).option("topic", topic).save()
+
+
+def start_topic_publish(messages: DataFrame, checkpoint: str, topic: str | None = None,
+                        options: dict[str, str] | None = None, path: str | None = None,
+                        available_now: bool = True):
+    """Publish a stream of key/value rows to ``topic``, or to a Parquet folder of the same schema.
+
+    Both sinks are checkpointed, so a restarted query does not publish a batch twice
+    to the file sink, and resumes from its last offsets for the topic.
+    """
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
+    if topic:
+        writer = writer.format("kafka").options(**(options or {})).option("topic", topic)
+    else:
+        writer = writer.format("parquet").option("path", path)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
