@@ -126,10 +126,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     everything. Large inputs already arrive in many splits and pass through
     unchanged, so no shuffle is added at scale.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # a remote session exposes no partition count; leave the plan alone
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
