@@ -98,6 +98,7 @@ def test_cogroup_and_flatten(spark):
     pairs = Counter(tuple(r) for r in lottery.plate_pairs(lottery.plate_bags(apply, lucky)).collect())
     joined = Counter((c, b, w) for b, c in TICKETS for w, c2 in WINS if c == c2)
     assert pairs == joined
+    assert Counter(tuple(r) for r in lottery.plate_pairs_joined(apply, lucky).collect()) == joined
 
 
 def test_repeat_winners(spark):
@@ -107,3 +108,34 @@ def test_repeat_winners(spark):
                                   "batch_num string, car_num string")
     got = [tuple(r) for r in lottery.repeat_winners(apply, lucky).collect()]
     assert got == [("c2", 2, "201601", "201607", 2)]
+
+
+def test_pairs_of_a_hot_applicant_are_split_over_tasks(spark):
+    # One applicant holds a third of the tickets and a tenth of the wins.
+    tickets = [(f"{i % 50:06d}", "hot" if i % 3 == 0 else f"c{i % 997}") for i in range(20000)]
+    wins = [(f"{i % 50:06d}", "hot" if i % 10 == 0 else f"c{i % 997}") for i in range(300)]
+    schema = "batch_num string, car_num string"
+    apply, lucky = spark.createDataFrame(tickets, schema), spark.createDataFrame(wins, schema)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        pairs = lottery.plate_pairs_joined(apply, lucky)
+        got = Counter((r.car_num, r.apply_batch, r.win_batch) for r in pairs.collect())
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    by_car = defaultdict(list)
+    for b, c in wins:
+        by_car[c].append(b)
+    want = Counter((c, b, w) for b, c in tickets for w in by_car[c])
+    assert got == want
+    assert "skew=true" in plan

@@ -139,10 +139,23 @@ def plate_bags(apply: DataFrame, lucky: DataFrame) -> DataFrame:
 
 
 def plate_pairs(bags: DataFrame) -> DataFrame:
-    """Every (ticket draw, winning draw) pair per applicant; equals the inner join on ``car_num``."""
+    """Every (ticket draw, winning draw) pair per applicant, from bags already built."""
     return flatten_pairs(bags, "car_num", "tickets", "wins", "apply_batch", "win_batch")
 
 
+def plate_pairs_joined(apply: DataFrame, lucky: DataFrame) -> DataFrame:
+    """The same pairs as ``plate_pairs(plate_bags(...))``, computed as the inner join
+    on ``car_num`` that the flattened bags stand for.
+
+    No applicant's draws are gathered into one array: the join shuffles rows by
+    applicant, and adaptive skew-join splitting spreads a hot applicant's ticket
+    rows over several tasks, each pairing them with that applicant's wins.
+    """
+    return (apply.select("car_num", F.col("batch_num").alias("apply_batch"))
+            .join(lucky.select("car_num", F.col("batch_num").alias("win_batch")), "car_num")
+            .select("car_num", "apply_batch", "win_batch"))
+
+
 def repeat_winners(apply: DataFrame, lucky: DataFrame) -> DataFrame:
     """Applicants who won in more than one draw: wins, first and last winning draw,
     and the draws they entered strictly between those two wins.
@@ -221,7 +234,7 @@ def cogroup_plates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cogroup_plates_flatten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plate_pairs(plate_bags(*load_plates(spark, tables_dir)))
+    return plate_pairs_joined(*load_plates(spark, tables_dir))
 
 
 def lottery_analysis_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
