@@ -1,16 +1,23 @@
-"""Replaying an event-time watermark over messages in arrival order.
+"""Dropping rows that arrive after the watermark has passed their window.
 
 A streaming watermark is "the greatest event time seen so far, minus a
-delay". Replayed over a table, each message's watermark is the greatest event
-time among the messages strictly before it in arrival order. A single global
-running max would run in one task, so it is computed as a two-level scan:
-
-1. rows are bucketed by arrival time; within a bucket a windowed running max
-   over earlier rows runs in parallel across buckets;
-2. each bucket's overall max feeds an exclusive prefix max over buckets, a
-   table with one row per bucket (its size depends on the time span and the
-   bucket width, not on the number of messages);
-3. the two are combined with ``greatest``.
+delay". Replayed over a table in arrival order, a row is late for a window
+ending at E when some row strictly before it had ``event - delay >= E``. So a
+row's own running maximum is never needed: for each window end E it is enough
+to know the earliest arrival of a row that pushes the watermark to E or past
+it. A row is late for E exactly when it arrives after that one.
+
+1. Each row's mark ``event - delay`` falls in the step bucket
+   ``floor(mark / step) * step``; since window ends are multiples of the step,
+   ``mark >= E`` holds exactly when the bucket is ``>= E``. Each bucket keeps
+   the earliest arrival among its rows: a grouped ``min`` combined map-side,
+   so no hot bucket is ever gathered into one task.
+2. The same aggregation collects the distinct window ends, so the table has
+   one row per step the data spans, never one per row. A suffix minimum over
+   it, in descending key order, gives each window end the earliest arrival of
+   any bucket at or after it.
+3. Rows are joined to that table on their window end and kept when no row
+   reached it, or when they arrive no later than the first one that did.
 """
 
 from __future__ import annotations
@@ -19,31 +26,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidewater.functions.timecols import utc_floor
-
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
-def replay_watermark(df: DataFrame, event_col: str, delay_micros: int,
-                     order: list[str] | None = None, bucket_micros: int = 60_000_000,
-                     name: str = "watermark_micros") -> DataFrame:
-    """Add ``name``: the watermark (epoch micros) each row meets on arrival, or NULL.
+def first_passing_arrivals(df: DataFrame, event_col: str, end_col: str, delay_micros: int,
+                           step_micros: int, order: list[str] | None = None) -> DataFrame:
+    """One row per distinct window end in ``df``: ``__end`` and ``__passed``, the
+    arrival key (a struct of ``order``) of the earliest row whose event time
+    minus ``delay_micros`` is at or past that end, or NULL when no row is.
+
+    ``end_col`` holds window ends in epoch microseconds, each a multiple of
+    ``step_micros``. Rows may repeat (one per window they fall in); repeats
+    do not change a minimum.
+    """
+    order = order or ARRIVAL_ORDER
+    arrival = F.struct(*[F.col(c) for c in order])
+    mark = F.unix_micros(F.col(event_col)) - F.lit(delay_micros)
+    bucket = mark - F.pmod(mark, F.lit(step_micros))
+    # Each row adds two keys: its bucket, carrying its arrival, and its window end.
+    keys = F.array(F.struct(bucket.alias("key"), arrival.alias("first"), F.lit(False).alias("is_end")),
+                   F.struct(F.col(end_col).alias("key"), F.lit(None).cast(arrival_type(df, order)).alias("first"),
+                            F.lit(True).alias("is_end")))
+    keyed = (df.select(F.inline(keys))
+             .groupBy("key").agg(F.min("first").alias("first"), F.max("is_end").alias("is_end")))
+    # One row per key, so a bucket equal to an end counts for it.
+    at_or_after = Window.orderBy(F.col("key").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (keyed.withColumn("__passed", F.min("first").over(at_or_after))
+            .where(F.col("is_end"))
+            .select(F.col("key").alias("__end"), "__passed"))
+
+
+def arrival_type(df: DataFrame, order: list[str]):
+    return df.select(F.struct(*[F.col(c) for c in order]).alias("a")).schema["a"].dataType
+
+
+def drop_late(df: DataFrame, event_col: str, end_col: str, delay_micros: int, step_micros: int,
+              order: list[str] | None = None) -> DataFrame:
+    """Rows of ``df`` whose window, ending at ``end_col`` (epoch micros, a multiple
+    of ``step_micros``), was still open when they arrived in ``order``.
 
-    ``order`` lists the arrival-order columns; its first column must be a
-    timestamp, used for bucketing.
+    A row is dropped when a row strictly before it had ``event - delay >= end``.
+    The lookup table has one row per window end, so its size follows the time
+    span; adaptive execution broadcasts it when it is small and otherwise
+    joins on the end with skew splitting.
     """
     order = order or ARRIVAL_ORDER
-    bucketed = df.withColumn("__bucket", utc_floor(order[0], bucket_micros))
-    event = F.unix_micros(F.col(event_col))
-    earlier_in_bucket = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    inner = bucketed.withColumn("__inner", F.max(event).over(earlier_in_bucket))
-    per_bucket = bucketed.groupBy("__bucket").agg(F.max(event).alias("__bmax"))
-    prior = per_bucket.select(
-        "__bucket",
-        F.max("__bmax").over(Window.orderBy("__bucket").rowsBetween(
-            Window.unboundedPreceding, -1)).alias("__prior"))
-    seen = F.greatest(F.col("__prior"), F.col("__inner"))
-    return (inner.join(prior, "__bucket")
-            .withColumn(name, seen - F.lit(delay_micros))
-            .drop("__bucket", "__inner", "__prior"))
+    passed = first_passing_arrivals(df, event_col, end_col, delay_micros, step_micros, order)
+    arrival = F.struct(*[F.col(c) for c in order])
+    joined = df.join(passed, df[end_col] == passed["__end"], "left")
+    return (joined.where(F.col("__passed").isNull() | (arrival <= F.col("__passed")))
+            .drop("__end", "__passed"))

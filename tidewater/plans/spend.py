@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.messages import decoded, one_per_coordinate, undecodable, with_payload
 from tidewater.functions.timecols import MICROS_PER_HOUR, utc_date, utc_hour, utc_text
 from tidewater.operators.cogroup import cogroup
-from tidewater.operators.watermark import replay_watermark
+from tidewater.operators.watermark import ARRIVAL_ORDER, drop_late
 from tidewater.session import job_dir
 from tidewater.sources.tables import read_table
 
@@ -51,14 +51,12 @@ def tumbling_avg_spend(tx_with_arrival: DataFrame, size_micros: int = MICROS_PER
     """Integer average per account and tumbling window, late rows dropped.
 
     A row is late when its window ended at or before the watermark it met on
-    arrival (see ``replay_watermark``).
+    arrival (see ``drop_late``).
     """
-    marked = replay_watermark(tx_with_arrival, "transaction_time", delay_micros)
-    start = F.unix_micros("transaction_time") - F.pmod(F.unix_micros("transaction_time"),
-                                                       F.lit(size_micros))
-    kept = marked.withColumn("__start", start).where(
-        F.col("watermark_micros").isNull()
-        | (F.col("__start") + F.lit(size_micros) > F.col("watermark_micros")))
+    t = F.unix_micros("transaction_time")
+    windowed = tx_with_arrival.withColumn("__start", t - F.pmod(t, F.lit(size_micros))).withColumn(
+        "__end", F.col("__start") + F.lit(size_micros))
+    kept = drop_late(windowed, "transaction_time", "__end", delay_micros, size_micros)
     grouped = kept.groupBy("account_id", F.timestamp_micros("__start").alias("log_ts"))
     return _integer_average(grouped)
 
@@ -66,17 +64,20 @@ def tumbling_avg_spend(tx_with_arrival: DataFrame, size_micros: int = MICROS_PER
 def sliding_avg_spend(tx_with_arrival: DataFrame, size_micros: int = 5 * MICROS_PER_HOUR,
                       slide_micros: int = MICROS_PER_HOUR,
                       delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
-    """Integer average per account over sliding windows; late rows leave closed windows only."""
-    marked = replay_watermark(tx_with_arrival, "transaction_time", delay_micros)
+    """Integer average per account over sliding windows; late rows leave closed windows only.
+
+    ``size_micros`` is a multiple of ``slide_micros``, so every window end is
+    on the slide grid that ``drop_late`` buckets by.
+    """
     n_windows = size_micros // slide_micros
     t = F.unix_micros("transaction_time")
     last_start = t - F.pmod(t, F.lit(slide_micros))
     starts = F.transform(F.sequence(F.lit(0), F.lit(n_windows - 1)),
                          lambda k: last_start - k * F.lit(slide_micros))
-    exploded = marked.select("account_id", "amount", "watermark_micros",
-                             F.explode(starts).alias("__start"))
-    kept = exploded.where(F.col("watermark_micros").isNull()
-                          | (F.col("__start") + F.lit(size_micros) > F.col("watermark_micros")))
+    exploded = (tx_with_arrival.select("account_id", "amount", "transaction_time", *ARRIVAL_ORDER,
+                                       F.explode(starts).alias("__start"))
+                .withColumn("__end", F.col("__start") + F.lit(size_micros)))
+    kept = drop_late(exploded, "transaction_time", "__end", delay_micros, slide_micros)
     grouped = kept.groupBy("account_id", F.timestamp_micros("__start").alias("log_ts"))
     return _integer_average(grouped)
 
