@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidewater.functions.udfs import register_predicate
-from tidewater.operators.relational import except_distinct, most_active_key, top_k
+from tidewater.operators.relational import estimated_bytes, except_distinct, join_small, most_active_key, top_k
 from tidewater.sources import files
 from tidewater.sources.topics import keyed_messages
 
@@ -32,6 +32,24 @@ def test_top_k_and_most_active(spark):
     assert [r.u for r in top_k(df, [F.col("u").desc()], 2).collect()] == [5, 3]
 
 
+def test_join_small_broadcasts_only_under_the_bound(spark):
+    big = spark.range(0, 5000).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    small = spark.createDataFrame([(k, f"n{k}") for k in range(0, 60, 2)] + [(None, "null key")], "k long, name string")
+    want = sorted((v, f"n{v % 50}") for v in range(5000) if (v % 50) % 2 == 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        size = estimated_bytes(small)
+        under = join_small(big, small, "k", max_bytes=size)
+        over = join_small(big, small, "k", max_bytes=size - 1)
+        for joined in (under, over):
+            assert sorted((r.v, r.name) for r in joined.collect()) == want
+        assert "BroadcastHashJoin" in under._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in over._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_delimited_trims_only_last(spark, scratch):
     os.makedirs(scratch)
     with open(f"{scratch}/a.txt", "w") as f:

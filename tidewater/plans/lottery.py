@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import ratio_half_up
 from tidewater.operators.cogroup import cogroup, flatten_pairs
+from tidewater.operators.relational import join_small
 from tidewater.session import job_dir
 from tidewater.sources.files import sink_csv
 from tidewater.sources.tables import read_table
@@ -68,7 +69,7 @@ def winner_attempts(apply: DataFrame, lucky: DataFrame) -> DataFrame:
     ``draws x wins`` rows per applicant; that product is computed directly.
     """
     wins = lucky.groupBy("car_num").agg(F.count(F.lit(1)).alias("wins"))
-    joined = draws_per_applicant(apply).join(wins, "car_num")
+    joined = join_small(draws_per_applicant(apply), wins, "car_num")
     return _histogram(joined.select((F.col("draws") * F.col("wins")).alias("x")), "x")
 
 
