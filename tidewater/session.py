@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution with skew splitting, UTC
-# session zone for display, and no web UI.
+# session zone for display, no web UI, and streaming state kept in RocksDB
+# (spilled to local disk, committed to the checkpoint folder as changelogs)
+# rather than in executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
