@@ -55,6 +55,18 @@ def test_report_stream_restart_and_copies(spark, scratch):
     assert spark.read.parquet(f"{out}/q").count() == sum(1 for r in first + message_rows(40, 40) if r[4] == "broken")
 
 
+def test_copies_in_later_batches_count_once(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    rows = message_rows(30)
+    land(spark, src, rows[:20], "a")
+    land(spark, src, rows[10:], "b")  # offsets 10-19 arrive again, one micro-batch later
+    q = spend_report.start_spend_report(stream_of(spark, src), f"{out}/t", f"{out}/q", f"{out}/ck")
+    q.awaitTermination()
+    got = {(r.account_id, r.log_ts): r.amount for r in spend_report.read_report(spark, f"{out}/t").collect()}
+    assert got == batch_totals(spark, rows)
+    assert spark.read.parquet(f"{out}/q").count() == sum(1 for r in rows if r[4] == "broken")
+
+
 def test_replayed_batch_counts_once(spark, scratch):
     rows = message_rows(30)
     batch = with_payload(spark.createDataFrame(rows, MESSAGE_SCHEMA))
@@ -78,6 +90,19 @@ def test_message_archive_once_per_coordinate(spark, scratch):
     assert back.where(F.col("day") != F.to_date("timestamp")).count() == 0
 
 
+def test_message_archive_keeps_copies_out_and_late_arrivals_in(spark, scratch):
+    src = f"{scratch}/src"
+    rows = message_rows(20)
+    land(spark, src, rows[:12], "a")
+    # A later batch repeats offsets 8-11 and brings one message stamped two days earlier.
+    old = ("transactions", 0, 500, "1", "1,5,2024-02-28 00:00:00", T0 - dt.timedelta(days=2))
+    land(spark, src, rows[8:] + [old], "b")
+    q = archive.start_message_archive(stream_of(spark, src), f"{scratch}/t", f"{scratch}/ck")
+    q.awaitTermination()
+    back = archive.read_archive(spark, f"{scratch}/t", MESSAGE_SCHEMA.names)
+    assert sorted(r.offset for r in back.collect()) == list(range(20)) + [500]
+
+
 def test_dimension_table_keeps_latest(spark, scratch):
     schema = "account_id long, account_name string, segment string, home_city string, " \
              "credit_limit long, updated_at timestamp"

@@ -5,10 +5,12 @@ together with the checkpoint, so a restart or a replayed batch never adds a
 file twice, and readers of the table see only committed files.
 
 Topic messages are keyed by (topic, partition, offset); copies of one message
-arrive together, so they are removed with ``dropDuplicatesWithinWatermark``
-keyed on the coordinates, with the watermark on the broker's append time.
-Its state only spans the watermark delay. The dimension log keeps exact
-copies as copies, as received.
+may arrive in different micro-batches, so they are removed with a streaming
+``dropDuplicates`` on the coordinates. Its state (kept in RocksDB, spread over
+the state partitions) holds every coordinate landed, the same keys the
+archive itself holds; a watermark-bounded form would drop any message that
+arrives later than the watermark delay, and the archive must keep every
+message. The dimension log keeps exact copies as copies, as received.
 """
 
 from __future__ import annotations
@@ -22,9 +24,6 @@ from tidewater.functions.timecols import utc_date
 from tidewater.session import job_dir
 from tidewater.sources.tables import ACCOUNT_CHANGE_SCHEMA, MESSAGE_SCHEMA, read_table_stream
 
-ARRIVAL_DELAY = "1 hour"
-
-
 def start_archive(stream: DataFrame, day_from: str, path: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Append ``stream`` with a ``day`` column to a day-partitioned Parquet table."""
@@ -39,8 +38,7 @@ def start_archive(stream: DataFrame, day_from: str, path: str, checkpoint: str,
 def start_message_archive(messages: DataFrame, path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Archive every message once per coordinate, key and value unparsed."""
-    once = (messages.withWatermark("timestamp", ARRIVAL_DELAY)
-            .dropDuplicatesWithinWatermark(COORDINATES))
+    once = messages.dropDuplicates(COORDINATES)
     return start_archive(once, "timestamp", path, checkpoint, available_now)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.messages import decoded, one_per_coordinate
+from tidewater.functions.messages import COORDINATES, decoded, one_per_coordinate
 from tidewater.functions.timecols import utc_date
 from tidewater.operators.asof import asof_lookup
 from tidewater.plans.layers import (LAYER_COLUMNS, MAX_RETRIES, RETRY_INTERVAL_MICROS, account_versions,
@@ -170,7 +170,10 @@ def start_retry_loop(messages: DataFrame, changes: DataFrame, out_dir: str, chec
         finally:
             tx.unpersist()
 
-    writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    # Copies of a message can arrive in different micro-batches; the state store
+    # keeps every coordinate seen, so each message enters the loop once.
+    once = messages.dropDuplicates(COORDINATES)
+    writer = once.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -2,7 +2,8 @@
 
 Each micro-batch (in ``foreachBatch``):
 
-1. drops repeated coordinates (exact copies of a message arrive together);
+1. drops repeated coordinates (the stream has already dropped copies seen in
+   earlier batches; see ``start_spend_report``);
 2. writes undecodable messages to ``quarantine/batch=<id>`` (overwritten on a
    replay, so a repeated batch leaves one copy);
 3. sums decoded amounts per (account, UTC hour) and adds them to the
@@ -59,8 +60,18 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
 
 def start_spend_report(messages: DataFrame, table_path: str, quarantine_path: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the report on a streaming DataFrame of topic messages."""
-    watermarked = (with_payload(messages)
+    """Start the report on a streaming DataFrame of topic messages.
+
+    Copies of a message may arrive in different micro-batches, so the stream
+    drops repeated coordinates before the batches are processed. This is
+    exact: the state store keeps every coordinate seen, keyed and spread over
+    the state partitions and spilled to local disk by RocksDB, so its size
+    follows the number of distinct messages. (A bounded form, deduplicating
+    within an arrival-time watermark, would need a second watermark next to
+    the one on ``transaction_time``, which a streaming query cannot declare.)
+    """
+    once = messages.dropDuplicates(COORDINATES)
+    watermarked = (with_payload(once)
                    .withColumn("transaction_time", F.col("tx.transaction_time"))
                    .withWatermark("transaction_time", "5 seconds"))
     writer = (watermarked.writeStream

@@ -8,8 +8,8 @@ windows. The watermark advances between micro-batches, so a batch sees the
 watermark left by the previous one; with one message per batch this is the
 per-message rule that ``tidewater.plans.spend`` replays over a table.
 
-The source is expected to deliver each coordinate once (as a topic read by
-offset does); the table replay also removes exact copies.
+Copies of a message are dropped on the stream (a streaming ``dropDuplicates``
+on the coordinates) before decoding, as the table replay does.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.messages import decoded
+from tidewater.functions.messages import COORDINATES, decoded
 
 WATERMARK_DELAY = "5 seconds"
 
@@ -37,7 +37,7 @@ def windowed_average(tx: DataFrame, size: str, slide: str | None = None,
 def start_windowed_average(messages: DataFrame, path: str, checkpoint: str, size: str = "1 hour",
                            slide: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Decode a message stream and append each closed window's average to a Parquet table."""
-    averages = windowed_average(decoded(messages), size, slide)
+    averages = windowed_average(decoded(messages.dropDuplicates(COORDINATES)), size, slide)
     writer = (averages.writeStream.outputMode("append").format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
