@@ -119,3 +119,19 @@ def test_hourly_refresh_replaces_only_its_hours(spark, scratch):
     layers.write_hour_partitions(layers.batch_layer(again, versions), scratch)
     got = {naive_utc(r.log_ts).hour: r.amount for r in layers.read_hour_partitions(spark, scratch).collect()}
     assert got == {0: 10, 1: 99, 2: 10}
+
+
+def test_layer_drift_lists_only_disagreements(spark):
+    schema = "log_ts timestamp, segment string, txn_count long, amount long"
+    h = [T0 + dt.timedelta(hours=i) for i in range(4)]
+    batch = spark.createDataFrame([(h[0], "gold", 3, 30), (h[0], None, 2, 5), (h[1], "gold", 1, 7),
+                                   (h[2], "gold", 4, 40)], schema)
+    speed = spark.createDataFrame([(h[0], "gold", 3, 30), (h[0], None, 1, 2), (h[2], "gold", 4, 41),
+                                   (h[3], None, 2, 9)], schema)
+    got = {(naive_utc(r.log_ts), r.segment): tuple(r)[2:] for r in layers.layer_drift(batch, speed).collect()}
+    assert got == {
+        (naive_utc(h[0]), None): (2, 5, 1, 2, -1, -3),
+        (naive_utc(h[1]), "gold"): (1, 7, 0, 0, -1, -7),
+        (naive_utc(h[2]), "gold"): (4, 40, 4, 41, 0, 1),
+        (naive_utc(h[3]), None): (0, 0, 2, 9, 2, 9),
+    }

@@ -27,6 +27,7 @@ CASES = [
     (students.cells_delete_job, students.CELLS_DELETE_SQL),
     (layers.retry_join_dead_letter_job, layers.RETRY_JOIN_DEAD_LETTER_SQL),
     (layers.batch_layer_refresh_job, layers.BATCH_LAYER_REFRESH_SQL),
+    (layers.layer_drift_job, layers.LAYER_DRIFT_SQL),
 ]
 
 

@@ -119,6 +119,30 @@ def serving(batch: DataFrame, speed: DataFrame, cutoff) -> DataFrame:
             .unionByName(speed.where(F.col("log_ts") >= c).select(*LAYER_COLUMNS)))
 
 
+def layer_drift(batch: DataFrame, speed: DataFrame) -> DataFrame:
+    """Hours and segments where the speed layer disagrees with the batch layer.
+
+    One row per (log_ts, segment) present in either layer whose transaction
+    count or amount differs, a missing side counting as zero: both layers'
+    figures and the differences (speed minus batch). A NULL segment is its
+    own group. Both inputs have one row per hour and segment, so the full
+    join is over tables sized by the time span, not by transactions.
+    """
+    b = batch.select("log_ts", "segment", F.col("txn_count").alias("batch_txn_count"),
+                     F.col("amount").alias("batch_amount"))
+    s = speed.select(F.col("log_ts").alias("__ts"), F.col("segment").alias("__seg"),
+                     F.col("txn_count").alias("speed_txn_count"), F.col("amount").alias("speed_amount"))
+    joined = b.join(s, (b["log_ts"] == s["__ts"]) & b["segment"].eqNullSafe(s["__seg"]), "full_outer")
+    figures = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+               for c in ("batch_txn_count", "batch_amount", "speed_txn_count", "speed_amount")]
+    out = joined.select(F.coalesce("log_ts", "__ts").alias("log_ts"),
+                        F.when(F.col("log_ts").isNotNull(), F.col("segment")).otherwise(F.col("__seg"))
+                        .alias("segment"), *figures)
+    return (out.withColumn("txn_count_diff", F.col("speed_txn_count") - F.col("batch_txn_count"))
+            .withColumn("amount_diff", F.col("speed_amount") - F.col("batch_amount"))
+            .where((F.col("txn_count_diff") != 0) | (F.col("amount_diff") != 0)))
+
+
 # ------------------------------------------------------------------ stores
 
 def with_hour_key(rows: DataFrame) -> DataFrame:
@@ -198,6 +222,19 @@ def batch_layer_refresh_job(spark: SparkSession, tables_dir: str, path: str | No
     return read_hour_partitions(spark, path)
 
 
+def layer_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile the speed layer with the batch layer over the whole history.
+
+    The speed layer counts a transaction once the retry loop matches it (dead
+    letters never arrive); the batch layer falls back to an account's first
+    version. The rows returned show, per hour and segment, what the serving
+    view gains or loses by answering from one layer instead of the other.
+    """
+    tx, changes, versions = _inputs(spark, tables_dir)
+    speed = layer_aggregate(retry_join(tx, changes, versions).where(F.col("status") == "joined"))
+    return layer_drift(batch_layer(tx, versions), speed)
+
+
 def serving_view_job(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     return serving(batch_layer_refresh_job(spark, tables_dir),
                    speed_table_job(spark, tables_dir), cutoff)
@@ -268,3 +305,15 @@ s AS (SELECT date_trunc('hour', transaction_time) AS log_ts, segment, count(*) A
 SELECT * FROM b WHERE log_ts < TIMESTAMPTZ '2024-03-14 00:00:00+00'
 UNION ALL SELECT * FROM s WHERE log_ts >= TIMESTAMPTZ '2024-03-14 00:00:00+00'
 """
+
+LAYER_DRIFT_SQL = _BATCH_CTE + """,
+s AS (SELECT date_trunc('hour', transaction_time) AS log_ts, segment, count(*) AS txn_count, sum(amount)::BIGINT AS amount
+      FROM (""" + RETRY_JOIN_DEAD_LETTER_SQL.replace("SELECT * FROM r", "SELECT * FROM r WHERE status = 'joined'") + """) GROUP BY 1, 2),
+j AS (SELECT coalesce(b.log_ts, s.log_ts) AS log_ts,
+             CASE WHEN b.log_ts IS NOT NULL THEN b.segment ELSE s.segment END AS segment,
+             coalesce(b.txn_count, 0)::BIGINT AS batch_txn_count, coalesce(b.amount, 0)::BIGINT AS batch_amount,
+             coalesce(s.txn_count, 0)::BIGINT AS speed_txn_count, coalesce(s.amount, 0)::BIGINT AS speed_amount
+      FROM b FULL OUTER JOIN s ON b.log_ts = s.log_ts AND b.segment IS NOT DISTINCT FROM s.segment)
+SELECT *, speed_txn_count - batch_txn_count AS txn_count_diff, speed_amount - batch_amount AS amount_diff
+FROM j WHERE speed_txn_count <> batch_txn_count OR speed_amount <> batch_amount
+"""
