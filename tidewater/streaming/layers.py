@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.messages import COORDINATES, decoded, one_per_coordinate
+from tidewater.functions.messages import COORDINATES, decoded
 from tidewater.functions.timecols import utc_date
 from tidewater.operators.asof import asof_lookup
 from tidewater.plans.layers import (LAYER_COLUMNS, MAX_RETRIES, RETRY_INTERVAL_MICROS, account_versions,
@@ -164,7 +164,7 @@ def start_retry_loop(messages: DataFrame, changes: DataFrame, out_dir: str, chec
                      available_now: bool = True, speed_path: str | None = None) -> StreamingQuery:
     """Run the retry loop (and optionally the speed table) on a stream of topic messages."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        tx = decoded(one_per_coordinate(batch), keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
+        tx = decoded(batch, keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             process_retry_batch(tx, batch_id, changes, out_dir, speed_path=speed_path)
         finally:

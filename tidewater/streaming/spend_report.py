@@ -2,8 +2,8 @@
 
 Each micro-batch (in ``foreachBatch``):
 
-1. drops repeated coordinates (the stream has already dropped copies seen in
-   earlier batches; see ``start_spend_report``);
+1. takes one row per coordinate (the stream drops copies, also across
+   batches; see ``start_spend_report``);
 2. writes undecodable messages to ``quarantine/batch=<id>`` (overwritten on a
    replay, so a repeated batch leaves one copy);
 3. sums decoded amounts per (account, UTC hour) and adds them to the
@@ -36,13 +36,16 @@ from tidewater.streaming.upsert import add_measures, upsert_partitions
 REPORT_KEYS = ["account_id", "log_ts"]
 
 
-def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
+def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str,
+                  unique: bool = False) -> None:
     """One micro-batch of decoded-or-not messages (column ``tx``) into quarantine and report.
 
+    With ``unique`` the caller guarantees one row per coordinate (the stream
+    has dropped copies), and the batch is not shuffled again to drop them.
     The batch is used by several writes, so it is persisted (memory, then
     disk) for the duration of the call instead of being re-read and re-decoded.
     """
-    msgs = one_per_coordinate(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    msgs = (batch if unique else one_per_coordinate(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = msgs.where(F.col("tx").isNull()).select(*COORDINATES, "key", "value", "timestamp")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
@@ -75,7 +78,7 @@ def start_spend_report(messages: DataFrame, table_path: str, quarantine_path: st
                    .withColumn("transaction_time", F.col("tx.transaction_time"))
                    .withWatermark("transaction_time", "5 seconds"))
     writer = (watermarked.writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, table_path, quarantine_path))
+              .foreachBatch(lambda df, bid: process_batch(df, bid, table_path, quarantine_path, unique=True))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
