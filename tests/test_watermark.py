@@ -59,3 +59,10 @@ def test_the_lookup_table_has_one_row_per_window_end(spark):
     rows = [(T0 + dt.timedelta(seconds=i), 0, i, T0 + dt.timedelta(minutes=i)) for i in range(300)]
     table = first_passing_arrivals(frame(spark, rows), "event", "end", 5_000_000, HOUR)
     assert table.count() == 5
+
+
+def test_the_callers_columns_are_kept_as_they_are(spark):
+    rows = [(T0, 0, 1, T0), (T0 + dt.timedelta(seconds=1), 0, 2, T0)]
+    df = frame(spark, rows).withColumnRenamed("end", "__end")
+    out = drop_late(df, "event", "__end", 5_000_000, HOUR)
+    assert out.columns == df.columns and out.count() == 2

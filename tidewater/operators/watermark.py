@@ -29,10 +29,14 @@ from pyspark.sql.window import Window
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
+def _arrival(order: list[str]):
+    return F.struct(*[F.col(c) for c in order])
+
+
 def first_passing_arrivals(df: DataFrame, event_col: str, end_col: str, delay_micros: int,
                            step_micros: int, order: list[str] | None = None) -> DataFrame:
-    """One row per distinct window end in ``df``: ``__end`` and ``__passed``, the
-    arrival key (a struct of ``order``) of the earliest row whose event time
+    """One row per distinct window end in ``df``: ``__passed_end`` and ``__passed``,
+    the arrival key (a struct of ``order``) of the earliest row whose event time
     minus ``delay_micros`` is at or past that end, or NULL when no row is.
 
     ``end_col`` holds window ends in epoch microseconds, each a multiple of
@@ -40,12 +44,13 @@ def first_passing_arrivals(df: DataFrame, event_col: str, end_col: str, delay_mi
     do not change a minimum.
     """
     order = order or ARRIVAL_ORDER
-    arrival = F.struct(*[F.col(c) for c in order])
+    arrival = _arrival(order)
+    arrival_type = df.select(arrival.alias("a")).schema["a"].dataType
     mark = F.unix_micros(F.col(event_col)) - F.lit(delay_micros)
     bucket = mark - F.pmod(mark, F.lit(step_micros))
     # Each row adds two keys: its bucket, carrying its arrival, and its window end.
     keys = F.array(F.struct(bucket.alias("key"), arrival.alias("first"), F.lit(False).alias("is_end")),
-                   F.struct(F.col(end_col).alias("key"), F.lit(None).cast(arrival_type(df, order)).alias("first"),
+                   F.struct(F.col(end_col).alias("key"), F.lit(None).cast(arrival_type).alias("first"),
                             F.lit(True).alias("is_end")))
     keyed = (df.select(F.inline(keys))
              .groupBy("key").agg(F.min("first").alias("first"), F.max("is_end").alias("is_end")))
@@ -53,11 +58,7 @@ def first_passing_arrivals(df: DataFrame, event_col: str, end_col: str, delay_mi
     at_or_after = Window.orderBy(F.col("key").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (keyed.withColumn("__passed", F.min("first").over(at_or_after))
             .where(F.col("is_end"))
-            .select(F.col("key").alias("__end"), "__passed"))
-
-
-def arrival_type(df: DataFrame, order: list[str]):
-    return df.select(F.struct(*[F.col(c) for c in order]).alias("a")).schema["a"].dataType
+            .select(F.col("key").alias("__passed_end"), "__passed"))
 
 
 def drop_late(df: DataFrame, event_col: str, end_col: str, delay_micros: int, step_micros: int,
@@ -72,7 +73,6 @@ def drop_late(df: DataFrame, event_col: str, end_col: str, delay_micros: int, st
     """
     order = order or ARRIVAL_ORDER
     passed = first_passing_arrivals(df, event_col, end_col, delay_micros, step_micros, order)
-    arrival = F.struct(*[F.col(c) for c in order])
-    joined = df.join(passed, df[end_col] == passed["__end"], "left")
-    return (joined.where(F.col("__passed").isNull() | (arrival <= F.col("__passed")))
-            .drop("__end", "__passed"))
+    joined = df.join(passed, df[end_col] == passed["__passed_end"], "left")
+    on_time = joined.where(passed["__passed"].isNull() | (_arrival(order) <= passed["__passed"]))
+    return on_time.drop(passed["__passed_end"], passed["__passed"])
