@@ -24,9 +24,13 @@ def most_active_key(df: DataFrame, key: str) -> DataFrame:
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate for ``df`` (plan statistics; runs no job)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df`` (plan statistics; runs no job), or
+    None where the session exposes no plan statistics (a remote session)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
@@ -38,9 +42,11 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     keys, which adaptive execution may still turn into a broadcast once the
     real size is known, and whose skewed keys it splits. The estimate is an
     upper bound for scans and filters; for aggregates it is conservative, so a
-    side that merely might be large is never pinned to a broadcast.
+    side that merely might be large is never pinned to a broadcast. Without
+    an estimate nothing is broadcast explicitly.
     """
-    if estimated_bytes(small) <= max_bytes:
+    size = estimated_bytes(small)
+    if size is not None and size <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
