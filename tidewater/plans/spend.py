@@ -30,7 +30,14 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transactions(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return decoded(messages(spark, tables_dir), keep)
+    """Decodable messages as typed transactions, one per coordinate.
+
+    Copies of a message are identical rows and decode identically, so copies
+    are removed after decoding: the de-duplicating shuffle then carries the
+    coordinates and parsed fields, not the raw key and payload text, and its
+    partial aggregation still collapses a hot group of copies map-side.
+    """
+    return one_per_coordinate(decoded(read_table(spark, tables_dir, "spend_messages"), keep))
 
 
 # ------------------------------------------------------------------ reports
