@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.messages import decoded, one_per_coordinate, undecodable, with_payload
+from tidewater.functions.messages import COORDINATES, decoded, one_per_coordinate, undecodable, with_payload
 from tidewater.functions.timecols import MICROS_PER_HOUR, utc_date, utc_hour, utc_text
 from tidewater.operators.cogroup import cogroup
 from tidewater.operators.watermark import ARRIVAL_ORDER, drop_late
@@ -176,9 +176,11 @@ def publish_spend_report_job(spark: SparkSession, tables_dir: str, path: str | N
 
 
 def cogroup_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = messages(spark, tables_dir)
+    # Copies are removed after projecting, so only the columns a bag needs are shuffled.
+    raw = read_table(spark, tables_dir, "spend_messages")
+    bad = one_per_coordinate(undecodable(raw).select(*COORDINATES, "key"))
     changes = read_table(spark, tables_dir, "account_changes")
-    return account_bags(decoded(msgs), changes, undecodable(msgs))
+    return account_bags(transactions(spark, tables_dir), changes, bad)
 
 
 # ------------------------------------------------------------------ reference SQL
