@@ -129,8 +129,10 @@ def rate_by_multiplier(apply: DataFrame, lucky: DataFrame,
 
 def never_won(apply: DataFrame, lucky: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     """Applicants who entered a draw since ``since`` and never won any draw."""
-    entrants = apply.where(F.col("batch_num") >= since).select("car_num")
-    return entrants.join(lucky.select("car_num"), "car_num", "left_anti").distinct()
+    # Both sides are reduced to distinct applicants first, combining repeats map-side,
+    # so a frequent applicant reaches the anti join as one row.
+    entrants = apply.where(F.col("batch_num") >= since).select("car_num").distinct()
+    return entrants.join(lucky.select("car_num").distinct(), "car_num", "left_anti")
 
 
 def plate_bags(apply: DataFrame, lucky: DataFrame) -> DataFrame:
