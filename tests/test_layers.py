@@ -122,6 +122,7 @@ def test_hourly_refresh_replaces_only_its_hours(spark, scratch):
 
 
 def test_layer_drift_lists_only_disagreements(spark):
+    # Made-up layer rows: one equal, one NULL segment, one present in each layer only.
     schema = "log_ts timestamp, segment string, txn_count long, amount long"
     h = [T0 + dt.timedelta(hours=i) for i in range(4)]
     batch = spark.createDataFrame([(h[0], "gold", 3, 30), (h[0], None, 2, 5), (h[1], "gold", 1, 7),

@@ -16,6 +16,7 @@ T0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def message_rows(n, start=0):
+    # Made-up topic messages: every seventh is two hours late, every ninth payload is deliberately malformed.
     rows = []
     for i in range(start, start + n):
         t = T0 + dt.timedelta(minutes=13 * i)

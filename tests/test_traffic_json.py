@@ -16,6 +16,7 @@ def line(phone, up, down, extra=True):
 
 
 def test_totals_are_64_bit_and_bad_lines_set_aside(spark, scratch):
+    # Made-up log lines; p2's, the empty one and the short one are deliberately malformed.
     df = lines(spark, [line("p1", "2000000000", "1"), line("p1", "2000000000", "2"),
                        line("p2", "-", "5"), line("p2", "5", "1234.0"), "", "a\tb\tc",
                        line("p3", "7", "8", extra=False), line("p3", "7", "8")])
