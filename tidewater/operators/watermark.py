@@ -34,25 +34,28 @@ def _arrival(order: list[str]):
 
 
 def first_passing_arrivals(df: DataFrame, event_col: str, end_col: str, delay_micros: int,
-                           step_micros: int, order: list[str] | None = None) -> DataFrame:
+                           step_micros: int, order: list[str] | None = None,
+                           marks: DataFrame | None = None) -> DataFrame:
     """One row per distinct window end in ``df``: ``__passed_end`` and ``__passed``,
     the arrival key (a struct of ``order``) of the earliest row whose event time
     minus ``delay_micros`` is at or past that end, or NULL when no row is.
 
     ``end_col`` holds window ends in epoch microseconds, each a multiple of
-    ``step_micros``. Rows may repeat (one per window they fall in); repeats
-    do not change a minimum.
+    ``step_micros``. The rows that move the watermark are ``marks`` (with
+    ``event_col`` and ``order``), by default ``df`` itself; rows may repeat
+    (one per window they fall in), since repeats do not change a minimum.
     """
     order = order or ARRIVAL_ORDER
+    marks = df if marks is None else marks
     arrival = _arrival(order)
-    arrival_type = df.select(arrival.alias("a")).schema["a"].dataType
+    arrival_type = marks.select(arrival.alias("a")).schema["a"].dataType
     mark = F.unix_micros(F.col(event_col)) - F.lit(delay_micros)
     bucket = mark - F.pmod(mark, F.lit(step_micros))
-    # Each row adds two keys: its bucket, carrying its arrival, and its window end.
-    keys = F.array(F.struct(bucket.alias("key"), arrival.alias("first"), F.lit(False).alias("is_end")),
-                   F.struct(F.col(end_col).alias("key"), F.lit(None).cast(arrival_type).alias("first"),
-                            F.lit(True).alias("is_end")))
-    keyed = (df.select(F.inline(keys))
+    # Each mark row adds its bucket, carrying its arrival; each window row adds its end.
+    buckets = marks.select(bucket.alias("key"), arrival.alias("first"), F.lit(False).alias("is_end"))
+    ends = df.select(F.col(end_col).alias("key"), F.lit(None).cast(arrival_type).alias("first"),
+                     F.lit(True).alias("is_end"))
+    keyed = (buckets.unionByName(ends)
              .groupBy("key").agg(F.min("first").alias("first"), F.max("is_end").alias("is_end")))
     # One row per key, so a bucket equal to an end counts for it.
     at_or_after = Window.orderBy(F.col("key").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -62,17 +65,19 @@ def first_passing_arrivals(df: DataFrame, event_col: str, end_col: str, delay_mi
 
 
 def drop_late(df: DataFrame, event_col: str, end_col: str, delay_micros: int, step_micros: int,
-              order: list[str] | None = None) -> DataFrame:
+              order: list[str] | None = None, marks: DataFrame | None = None) -> DataFrame:
     """Rows of ``df`` whose window, ending at ``end_col`` (epoch micros, a multiple
     of ``step_micros``), was still open when they arrived in ``order``.
 
     A row is dropped when a row strictly before it had ``event - delay >= end``.
-    The lookup table has one row per window end, so its size follows the time
-    span; adaptive execution broadcasts it when it is small and otherwise
-    joins on the end with skew splitting.
+    When ``df`` holds one row per (message, window), pass the messages as
+    ``marks`` so each message moves the watermark through one row, not one per
+    window. The lookup table has one row per window end, so its size follows
+    the time span; adaptive execution broadcasts it when it is small and
+    otherwise joins on the end with skew splitting.
     """
     order = order or ARRIVAL_ORDER
-    passed = first_passing_arrivals(df, event_col, end_col, delay_micros, step_micros, order)
+    passed = first_passing_arrivals(df, event_col, end_col, delay_micros, step_micros, order, marks)
     joined = df.join(passed, df[end_col] == passed["__passed_end"], "left")
     on_time = joined.where(passed["__passed"].isNull() | (_arrival(order) <= passed["__passed"]))
     return on_time.drop(passed["__passed_end"], passed["__passed"])

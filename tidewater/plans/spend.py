@@ -84,7 +84,8 @@ def sliding_avg_spend(tx_with_arrival: DataFrame, size_micros: int = 5 * MICROS_
     exploded = (tx_with_arrival.select("account_id", "amount", "transaction_time", *ARRIVAL_ORDER,
                                        F.explode(starts).alias("__start"))
                 .withColumn("__end", F.col("__start") + F.lit(size_micros)))
-    kept = drop_late(exploded, "transaction_time", "__end", delay_micros, slide_micros)
+    kept = drop_late(exploded, "transaction_time", "__end", delay_micros, slide_micros,
+                     marks=tx_with_arrival)
     grouped = kept.groupBy("account_id", F.timestamp_micros("__start").alias("log_ts"))
     return _integer_average(grouped)
 
