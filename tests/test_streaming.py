@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tidewater.functions.messages import decoded, with_payload
 from tidewater.plans import spend
-from tidewater.sources.tables import MESSAGE_SCHEMA
+from tidewater.sources.tables import MESSAGE_SCHEMA, read_table
 from tidewater.streaming import archive, dimension, spend_report
 
 UTC = dt.timezone.utc
@@ -204,3 +205,37 @@ def test_table_stream_reads_folder_tables_in_bounded_batches(spark, scratch):
          .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
     q.awaitTermination()
     assert sum(seen) == 30 and len([n for n in seen if n]) == 3
+
+
+def test_report_over_split_table_with_every_message_twice(spark, scratch, data_root):
+    # Every message of the table appears twice, spread over four files streamed one per batch.
+    tables = os.path.join(data_root, "sf0.01")
+    raw = read_table(spark, tables, "spend_messages")
+    raw.unionByName(raw).repartition(4).write.parquet(f"{scratch}/src")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
+    q = spend_report.start_spend_report(stream, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck")
+    q.awaitTermination()
+    got = spend_report.read_report(spark, f"{scratch}/t")
+    want = spend.hourly_spend_job(spark, tables)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_retry_loop_over_split_table_with_every_message_twice(spark, scratch, data_root):
+    from tidewater.plans import layers
+    from tidewater.streaming import layers as stream_layers
+    # Every message of the table appears twice, spread over four files streamed one per batch.
+    tables = os.path.join(data_root, "sf0.01")
+    raw = read_table(spark, tables, "spend_messages")
+    raw.unionByName(raw).repartition(4).write.parquet(f"{scratch}/src")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
+    changes = read_table(spark, tables, "account_changes")
+    out = f"{scratch}/retry"
+    q = stream_layers.start_retry_loop(stream, changes, out, f"{scratch}/ck")
+    q.awaitTermination()
+    stream_layers.drain(spark, changes, out, stream_layers.last_batch_id(spark, out) + 1)
+    got = stream_layers.retry_results(spark, out)
+    tx = spend.transactions(spark, tables, keep=["timestamp"])
+    want = layers.retry_join(tx, changes, layers.account_versions(changes)).select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
