@@ -52,7 +52,8 @@ def lottery_win_rate(spark, tables):
 
 
 @pytest.mark.parametrize("job", [
-    lottery_win_rate, ratings.top_movies_by_sex_job, ratings.top_reviewer_favourites_job, retail.small_basket_customers_job,
+    lottery_win_rate, ratings.top_movies_by_sex_job, ratings.top_reviewer_favourites_job,
+    retail.small_basket_customers_job,
     spend.hourly_spend_job, spend.tumbling_avg_spend_job, spend.sliding_avg_spend_job,
     layers.layer_drift_job, profile.describe_columns_job, profile.crosstab_job,
     text.inverted_index_tf_job, traffic.traffic_fields_parse_job, students.cells_scan_job,
