@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ TASK_SAMPLE = 64
 ITEMS_AT_ONCE = 1000
 COSINE = 0.4
 COVERED, COVERED_WITH_ANSWER, ANSWER_WORDS = 0.7, 0.5, 4
-_TABLE = byte_table(separators=b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+_TABLE = byte_table(separators=string.punctuation.encode())
 
 
 @dataclass
@@ -174,9 +175,9 @@ class Searcher:
         # No cosine can exceed the root of the benchmark words' share of a passage's squared length.
         hopeful = np.flatnonzero((size > 0) & (known >= COSINE ** 2 * size))
         near: dict[tuple[int, int], list[int]] = {}
-        for part in np.array_split(hopeful, len(hopeful) // 1024 + 1):
+        for part in (hopeful[i:i + 1024] for i in range(0, len(hopeful), 1024)):
             sums = np.array([self.vectors[(w := at[begins[s]:stops[s]])[w >= 0]].sum(0) for s in part], np.float32)
-            cosines = sums.reshape(len(part), -1) @ self.passages.T / np.sqrt(size[part, None])
+            cosines = sums @ self.passages.T / np.sqrt(size[part, None])
             step, passage = np.nonzero(cosines >= COSINE)
             for s, item in zip(part[step].tolist(), self.benchmark.owners[passage].tolist(), strict=True):
                 near.setdefault((int(rows[s]), item), []).append(int(begins[s]))

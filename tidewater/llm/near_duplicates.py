@@ -182,3 +182,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group, that with the smallest doc_id.
+
+    Texts without words count as copies of each other only if doc_id and text are equal.
+    """
+    kept = near_duplicates(docs, width, percent).where("kept").select(
+        F.col("doc_id").alias("__id")).distinct()
+    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+            .withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).drop("__text"))

@@ -40,12 +40,12 @@ def entropy_spans(text: str, width: int, least: float) -> list[tuple[int, int]]:
     counts: Counter[str] = Counter()
     spread, spans = 0.0, []
     for i, char in enumerate(text):
-        spread += weight[counts[char] + 1] - weight[counts[char]]
-        counts[char] += 1
         if i >= width:
             gone = text[i - width]
             spread += weight[counts[gone] - 1] - weight[counts[gone]]
             counts[gone] -= 1
+        spread += weight[counts[char] + 1] - weight[counts[char]]
+        counts[char] += 1
         if i >= width - 1 and math.log2(width) - spread / width >= least - 1e-9:
             start = i - width + 1
             if spans and start <= spans[-1][1]:
