@@ -111,7 +111,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
 
 def _size_bin(size: Column) -> Column:
-    return F.floor(F.log(size.cast("double")) * 100).cast("int")
+    return F.floor(F.log(size.cast("double")) * 20).cast("int")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
