@@ -76,4 +76,4 @@ def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by runs of four words."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"), width=4)
+    return near_duplicates(read_table(spark, tables_dir, "documents"), width=4).drop("locator")

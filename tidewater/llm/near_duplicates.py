@@ -118,8 +118,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """Group documents whose sets of ``width``-word shingles are ``percent`` % similar or more.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns for each row
-    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id that links reach)
-    and ``kept`` (whether that is the row's own). ASCII letters are compared in lower
+    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id that links reach),
+    ``kept`` (whether that is the row's own) and ``locator`` (a hash of the text). ASCII letters are compared in lower
     case. A text of fewer than ``width`` words counts as one shingle. A null text, or one
     without words, has no shingle and is its own group. Repeated rows are in one group;
     rows with a null doc_id take part, and a group of only such rows has a null id.
@@ -177,11 +177,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         links.unionByName(central_links).unionByName(loose_links).toDF("src", "dst"), "near-duplicates")
     grouped = classes.join(roots, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
     groups = grouped.join(grouped.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
-    return (sketches.select("doc_id", "node", "n")
+    return (sketches.select("doc_id", "node", "n", "locator")
             .join(groups.select("node", "component_id"), "node", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    F.col("doc_id").eqNullSafe(F.when(F.col("n") > 0, F.col("component_id")).otherwise(
+                        F.col("doc_id"))).alias("kept"), "locator"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -189,7 +190,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     Texts without words count as copies of each other only if doc_id and text are equal.
     """
-    kept = near_duplicates(docs, width, percent).where("kept").select(
-        F.col("doc_id").alias("__id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
-            .withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).drop("__text"))
+    kept = (near_duplicates(docs, width, percent).where("kept")
+            .select(F.xxhash64("doc_id", "locator").alias("__row")).distinct())
+    return (docs.withColumn("__row", F.xxhash64("doc_id", F.xxhash64("text")))
+            .join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row"))
