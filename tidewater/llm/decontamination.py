@@ -28,6 +28,7 @@ STEP = 16  # a passage is two steps of this many words; passages overlap by one
 RANK = 512
 SAMPLE = 1024
 TASK_SAMPLE = 64
+TASKS = 4
 ITEMS_AT_ONCE = 1000
 COSINE = 0.4
 COVERED, COVERED_WITH_ANSWER, ANSWER_WORDS = 0.7, 0.5, 4
@@ -98,23 +99,26 @@ def _count(words: np.ndarray):
 def _latent_basis(passages: DataFrame, weights: np.ndarray, rank: int) -> np.ndarray:
     """Leading right singular vectors (words x rank) of the weighted ``passages`` (arrays of word numbers).
 
-    Each task returns one matrix of that size for its rows; the number of tasks is fixed.
+    Each task returns one matrix of that size for its rows, and the driver adds one at a time.
     """
-    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(len(weights), min(rank + 16, len(weights)))))[0]
+    size = (len(weights), min(rank + 16, len(weights)))
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=size))[0].astype(np.float32)
+    weights = weights.astype(np.float32)
     for _ in range(3):
         def product(batches: Iterator[pa.RecordBatch], basis=basis) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
             for batch in batches:
                 for row in batch["passage"].to_pylist():
                     row = np.array(row, np.int64)
-                    norm = np.sqrt((weights[row] ** 2).sum()) or 1.0
-                    np.add.at(total, row, np.outer(weights[row], weights[row] @ basis[row]) / norm ** 2)
+                    norm = float((weights[row] ** 2).sum()) or 1.0
+                    np.add.at(total, row, np.outer(weights[row], weights[row] @ basis[row]) / norm)
             yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
 
-        product_sum = sum(np.frombuffer(r[0]).reshape(basis.shape)
-                          for r in passages.mapInArrow(product, "part binary").collect())
-        small = basis.T @ product_sum
-        last, basis = basis, np.linalg.qr(product_sum)[0]
+        summed = np.zeros_like(basis)
+        for part, in passages.mapInArrow(product, "part binary").toLocalIterator():
+            summed += np.frombuffer(part, np.float32).reshape(size)
+        small = basis.T @ summed
+        last, basis = basis, np.linalg.qr(summed)[0]
     order = np.linalg.eigh((small + small.T) / 2)
     return (last @ order[1][:, ::-1][:, :rank]).astype(np.float32)
 
@@ -213,7 +217,7 @@ def _searchers(docs: DataFrame, benchmark: DataFrame) -> Iterator[Searcher]:
         weights = np.log(1 + total / steps)
         own = spark.createDataFrame([(p.tolist(),) for p in read.passages], "passage array<long>")
         sample = gathered.where("draw is not null").orderBy("draw").limit(SAMPLE).select("passage")
-        basis = _latent_basis(stored(own.unionByName(sample).repartition(8), "decontamination"), weights, RANK)
+        basis = _latent_basis(stored(own.unionByName(sample).repartition(TASKS), "decontamination"), weights, RANK)
         yield Searcher(read, weights, float(np.log(1 + total)), basis)
 
 
