@@ -9,9 +9,9 @@ least the threshold. The steps:
    MATCHES + 1`` rarest pairs, so only these are posted.
 3. Classes that meet under a rare pair are all compared. Under a frequent pair, each
    class is compared with one central class (that with the fewest shingles of its own);
-   a class that is not linked to it is compared with the others that its own shingles
-   still allow it to be linked to. Classes linked to the same central class need no
-   comparison, as they are in one component already.
+   a class that these links leave in another component is compared with the others that
+   its own shingles still allow it to be linked to. Classes in one component need no
+   further comparison.
 4. Pairs that agree in enough coordinates are confirmed on the full shingle sets.
 5. Components of the confirmed links give each document its group.
 """
@@ -162,19 +162,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     to_centre = _likely(many.select("pair", _member("x")).join(central, "pair"), percent)
     central_links = _confirmed(to_centre, texts, width, percent)
 
-    tied = central_links.unionByName(central_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    loose = (many.join(central.select("pair", F.col("y.node").alias("b")), "pair")
-             .where("node <> b").join(tied.withColumnRenamed("a", "node"), ["node", "b"], "left_anti"))
+    roots = stored(connected_components(
+        links.unionByName(central_links).toDF("src", "dst"), "near-duplicates"), "near-duplicates")
+    many = stored(many.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "near-duplicates")
+    central = many.groupBy("pair").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "node", "root"))
+                                       .getField("root").alias("central_root"))
+    loose = many.join(central, "pair").where("root <> central_root")
     reach = F.expr(f"{100 + percent} * (n - own) / {percent} - n")
     probes = (loose.withColumn("reach", reach).where(F.col("reach") * 100 >= F.col("n") * percent)
-              .select("pair", _member("x"), F.explode(F.sequence(
+              .select("pair", "root", _member("x"), F.explode(F.sequence(
                   _size_bin(F.col("n") * percent / 100), _size_bin(F.col("reach")))).alias("bin")))
-    rest = _likely(probes.join(many.select("pair", _member("y"), _size_bin(F.col("n")).alias("bin")),
-                               ["pair", "bin"]), percent)
-    loose_links = _confirmed(rest.join(central_links, ["a", "b"], "left_anti"), texts, width, percent)
+    others = many.select("pair", F.col("root").alias("other"), _member("y"), _size_bin(F.col("n")).alias("bin"))
+    rest = _likely(probes.join(others, ["pair", "bin"]).where("root <> other"), percent)
+    loose_links = _confirmed(rest, texts, width, percent)
 
-    roots = connected_components(
-        links.unionByName(central_links).unionByName(loose_links).toDF("src", "dst"), "near-duplicates")
+    roots = connected_components(roots.toDF("src", "dst").unionByName(loose_links.toDF("src", "dst")),
+                                 "near-duplicates")
     grouped = classes.join(roots, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
     groups = grouped.join(grouped.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
     return (sketches.select("doc_id", "node", "n", "locator")

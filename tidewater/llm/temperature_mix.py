@@ -74,15 +74,12 @@ def mix_sources(docs: DataFrame, evenness: float = 0.9, max_passes: float = 2.0,
                     .groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "temperature-mix")
     sources = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
     exponent = tempered_exponent(sources, evenness, max_passes)
-    most = sources.agg(F.max("tokens").alias("most"))
-    passes = F.pow(F.col("most") / F.col("tokens"), F.lit(1 - exponent))
-    wanted = (sources.crossJoin(F.broadcast(most))  # one row
-              .select(F.col("source").alias("of"), "tokens", passes.alias("passes")))
-
+    most = sources.agg(F.max("tokens")).first()[0]
+    passes = F.pow(F.lit(most) / F.col("tokens"), F.lit(1 - exponent))
     last = F.floor("passes").cast("int")
     running = F.sum("size").over(Window.partitionBy("of").orderBy("draw", "block")
                                  .rowsBetween(Window.unboundedPreceding, 0))
-    plan = (wanted.withColumnRenamed("tokens", "all")
+    plan = (sources.select(F.col("source").alias("of"), F.col("tokens").alias("all"), passes.alias("passes"))
             .join(blocks.withColumnRenamed("tokens", "size"), F.col("of").eqNullSafe(F.col("source")))
             .withColumn("draw", _draw(F.col("block"), last, F.lit(seed)))
             .withColumn("before", running - F.col("size") / 2)
