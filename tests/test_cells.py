@@ -44,7 +44,7 @@ def test_stored_table_load_delete_and_no_reseed(spark, scratch):
     assert stored.count() == 10 and spark.read.parquet(f"{scratch}/q").count() == 1
     assert name in cells.list_tables(spark)
     targets = cells.current_cells(stored).where("family = 'info' AND value = '8'").select("row_key")
-    cells.append_changes(spark, name, cells.delete_markers(targets, "score", "programming", 11))
+    cells.append_changes(spark, name, cells.delete_markers(targets, "score", "programming", 11), f"{scratch}/late")
     live = {(r.row_key, r.family) for r in cells.current_cells(spark.table(name)).collect()}
     assert ("r0", "score") not in live and ("r4", "score") in live and ("r0", "info") in live
     assert cells.load_cells(spark, name, df, f"{scratch}/q2").count() == 13

@@ -17,7 +17,7 @@ COORDINATES = ["topic", "partition", "offset"]
 
 # Payload shape: signed integer, signed integer, local time with 0-3 fraction digits.
 PAYLOAD_PATTERN = (r"^([+-]?[0-9]+),([+-]?[0-9]+),"
-                   r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?)$")
+                   r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?)\z")
 
 TRANSACTION_COLUMNS = COORDINATES + ["account_id", "amount", "transaction_time"]
 

@@ -19,13 +19,13 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int = 5) -> Co
 
 
 def plain_decimal_text(col: Column) -> Column:
-    """A double as plain decimal text (never an exponent), trailing zeros removed (one
-    fractional digit kept, as in ``1.0``).
+    """A double as plain decimal text, trailing zeros removed (one fractional digit kept, as in ``1.0``).
 
     Exporters use it so small ratios read back as ``0.0005`` rather than
-    ``5.0E-4``. Magnitudes a decimal cannot hold keep Spark's own text.
+    ``5.0E-4``. Values that 18 decimal places cannot hold exactly keep Spark's own text.
     """
-    fixed = col.try_cast("decimal(38,18)").cast("string")
+    fixed = col.try_cast("decimal(38,18)")
+    fixed = F.when(fixed.cast("double") == col.cast("double"), fixed).cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(fixed, r"(\.\d*?)0+$", "$1"), r"\.$", ".0")
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(
         F.coalesce(trimmed, col.cast("string")))

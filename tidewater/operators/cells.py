@@ -89,8 +89,12 @@ def load_cells(spark: SparkSession, name: str, changes: DataFrame, quarantine_pa
     return spark.table(name)
 
 
-def append_changes(spark: SparkSession, name: str, changes: DataFrame) -> None:
-    """Put or delete cells by appending changes; nothing stored is rewritten."""
+def append_changes(spark: SparkSession, name: str, changes: DataFrame, quarantine_path: str) -> None:
+    """Put or delete cells by appending changes; nothing stored is rewritten.
+
+    Changes of unknown families are added to the Parquet table at ``quarantine_path``.
+    """
+    unknown_families(changes).write.mode("append").parquet(quarantine_path)
     known_families(changes).select(*STUDENT_CELL_SCHEMA.names).write.insertInto(name)
 
 

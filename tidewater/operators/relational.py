@@ -1,5 +1,4 @@
-"""General relational operators: top-k, most active key, set difference, ordinals,
-and joins that broadcast a side only under a checked size."""
+"""General relational operators: top-k, most active key, set difference and ordinals."""
 
 from __future__ import annotations
 
@@ -21,36 +20,6 @@ def most_active_key(df: DataFrame, key: str) -> DataFrame:
     return top_k(counts, [F.col("cnt").desc(), F.col(key).asc()], 1)
 
 
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate for ``df`` (plan statistics; runs no job), or
-    None where the session exposes no plan statistics (a remote session)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if its estimated size
-    is at most ``max_bytes``.
-
-    Beyond the bound the join is left to the planner: a shuffle join on the
-    keys, which adaptive execution may still turn into a broadcast once the
-    real size is known, and whose skewed keys it splits. The estimate is an
-    upper bound for scans and filters; for aggregates it is conservative, so a
-    side that merely might be large is never pinned to a broadcast. Without
-    an estimate nothing is broadcast explicitly.
-    """
-    size = estimated_bytes(small)
-    if size is not None and size <= max_bytes:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows of ``left`` absent from ``right``; NULLs compare equal (SQL ``EXCEPT``)."""
     return left.subtract(right)

@@ -109,7 +109,7 @@ def publish(messages_df: DataFrame, path: str | None = None, topic: str | None =
 
 def account_bags(tx: DataFrame, changes: DataFrame, bad: DataFrame) -> DataFrame:
     """Per account id: transaction amounts, dimension version times and undecodable offsets."""
-    keyed_bad = bad.where(F.col("key").rlike(r"^[+-]?[0-9]+$")).select(
+    keyed_bad = bad.where(F.col("key").rlike(r"^[+-]?[0-9]+\z")).select(
         F.col("key").try_cast("bigint").alias("account_id"), "offset").where(
         F.col("account_id").isNotNull())
     return cogroup({

@@ -54,7 +54,8 @@ def cells_delete_job(spark: SparkSession, tables_dir: str, class_value: str = "8
     targets = current.where((F.col("family") == "info") & (F.col("qualifier") == "class")
                             & (F.col("value") == class_value)).select("row_key")
     next_version = table.select(F.max("version") + 1).scalar()
-    cells.append_changes(spark, name, cells.delete_markers(targets, "score", "programming", next_version))
+    cells.append_changes(spark, name, cells.delete_markers(targets, "score", "programming", next_version),
+                         job_dir(spark, "cells_quarantine"))
     return cells.current_cells(spark.table(name))
 
 

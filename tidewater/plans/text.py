@@ -16,11 +16,11 @@ from tidewater.functions.text import line_tokens, line_words, text_lines
 from tidewater.operators.relational import with_ordinal
 from tidewater.session import job_dir
 from tidewater.sources.files import tab_lines
-from tidewater.sources.tables import read_table, spread
+from tidewater.sources.tables import read_table
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
 
 
 def doc_tokens(docs: DataFrame) -> DataFrame:

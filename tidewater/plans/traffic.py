@@ -17,7 +17,7 @@ from tidewater.sources.tables import read_table
 FIELD_NAMES = ["ts", "phone", "mac", "ip", "host", "category", "up_packets",
                "down_packets", "upload", "download", "status"]
 KEY_FIELD, UPLOAD_FIELD, DOWNLOAD_FIELD = 1, 8, 9
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def _fields(value: Column) -> Column:

@@ -76,6 +76,7 @@ def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists",
     """Headerless (by default) CSV; fails if the target exists unless told otherwise."""
     (csv_ready(df).write.mode(mode)
      .option("header", header).option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

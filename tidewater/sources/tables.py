@@ -118,22 +118,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Redistribute ``df`` round-robin when it has fewer partitions than the cluster has cores.
-
-    A small table stored as one row group is read by a single task; for
-    CPU-heavy per-row work (tokenizing whole documents) that task would do
-    everything. Large inputs already arrive in many splits and pass through
-    unchanged, so no shuffle is added at scale.
-    """
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # a remote session exposes no partition count; leave the plan alone
-        return df
-    return df if have >= want else df.repartition(want)
-
-
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = 256) -> DataFrame:
     """Read one warehouse table as a file stream with its declared schema.
@@ -141,7 +125,7 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     A table stored as a folder of part files is streamed from that folder, so
     files landed in it become new micro-batches, at most
     ``max_files_per_trigger`` files each. A table stored as a single file is
-    streamed from its parent folder, restricted to files named like the table.
+    streamed from its parent folder, restricted to that file.
     """
     path = table_path(tables_dir, name)
     fsys, local = filesystem(path)
@@ -150,4 +134,4 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fsys.get_file_info(local).type == pafs.FileType.Directory:
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -16,8 +16,9 @@ from tidewater.sources.tables import MESSAGE_SCHEMA
 
 
 def _int_key(key: Column) -> Column:
-    """Four big-endian bytes as a decimal string."""
-    return F.conv(F.hex(key), 16, 10)
+    """Four big-endian bytes, read as a signed integer, as a decimal string."""
+    unsigned = F.conv(F.hex(key), 16, 10).cast("bigint")
+    return F.when(unsigned >= 1 << 31, unsigned - (1 << 32)).otherwise(unsigned).cast("string")
 
 
 def read_topic(spark: SparkSession, topic: str, options: dict[str, str],
@@ -40,7 +41,7 @@ def read_topic_files(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 def keyed_messages(df: DataFrame, key: str, value: Column, int_keys: bool = False) -> DataFrame:
     """``key``/``value`` columns ready for a topic: UTF-8 text, or a four-byte integer key."""
-    k = F.unhex(F.lpad(F.hex(F.col(key).cast("int")), 8, "0")) if int_keys else F.col(key).cast("string")
+    k = F.unhex(F.right(F.concat(F.lit("0" * 7), F.hex(F.col(key).cast("int"))), F.lit(8))) if int_keys else F.col(key).cast("string")
     return df.select(k.alias("key"), value.cast("string").alias("value"))
 
 

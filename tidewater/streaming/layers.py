@@ -45,15 +45,17 @@ RESULT_COLUMNS = ["topic", "partition", "offset", "account_id", "amount", "trans
                   "status", "attempts", "segment"]
 SPEED_KEYS = ["log_ts", "segment"]
 NEVER = 2 ** 62
+# Stream batches are numbered in steps, so drains between them have ids of their own.
+BATCH_STEP = 1 << 20
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    stored = read_if_exists(spark, path)
-    if stored is None:
+def _batch_before(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[int, int] | None:
+    """Id and clock of the last finished batch before ``batch_id``; every batch writes its clock last."""
+    clocks = read_if_exists(spark, f"{out_dir}/clock")
+    if clocks is None:
         return None
-    stored = stored.where(F.col("batch") < batch_id)
-    last = stored.select(F.max("batch")).first()[0]
-    return None if last is None else stored.where(F.col("batch") == last).drop("batch")
+    last = clocks.where(F.col("batch") < batch_id).orderBy(F.desc("batch")).first()
+    return None if last is None else (last["batch"], last["now"])
 
 
 def _write(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
@@ -91,15 +93,14 @@ def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, ou
     """Advance the retry loop by one batch of new transactions (``TX_COLUMNS``).
 
     With ``speed_path``, the transactions joined in this batch also feed the
-    speed table.
+    speed table. ``clock_micros`` overrides the stream clock for this batch only.
     """
     spark = new_tx.sparkSession
-    pending = _latest_before(spark, f"{out_dir}/pending", batch_id)
-    clock = _latest_before(spark, f"{out_dir}/clock", batch_id)
-    prev_now = clock.first()["now"] if clock is not None else None
+    before = _batch_before(spark, out_dir, batch_id)
+    pending = None if before is None else spark.read.parquet(f"{out_dir}/pending/batch={before[0]}")
     batch_max = new_tx.select(F.max(F.unix_micros("timestamp"))).first()[0]
-    now = clock_micros if clock_micros is not None else max(
-        v for v in (prev_now, batch_max, -NEVER) if v is not None)
+    seen = max(v for v in (before and before[1], batch_max, -NEVER) if v is not None)
+    now = seen if clock_micros is None else clock_micros
 
     fresh = new_tx.select(*TX_COLUMNS).withColumn("next_attempt", F.lit(0))
     work = fresh if pending is None else fresh.unionByName(pending.select(*TX_COLUMNS, "next_attempt"))
@@ -117,7 +118,7 @@ def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, ou
         _settle(staged, batch_id, changes, out_dir, interval_micros, max_retries, speed_path)
     finally:
         staged.unpersist()
-    _write(spark.createDataFrame([(now,)], "now long"), out_dir, "clock", batch_id)
+    _write(spark.createDataFrame([(seen,)], "now long"), out_dir, "clock", batch_id)
 
 
 def _settle(staged: DataFrame, batch_id: int, changes: DataFrame, out_dir: str,
@@ -166,7 +167,7 @@ def start_retry_loop(messages: DataFrame, changes: DataFrame, out_dir: str, chec
     def run(batch: DataFrame, batch_id: int) -> None:
         tx = decoded(batch, keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            process_retry_batch(tx, batch_id, changes, out_dir, speed_path=speed_path)
+            process_retry_batch(tx, batch_id * BATCH_STEP, changes, out_dir, speed_path=speed_path)
         finally:
             tx.unpersist()
 
