@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.storing import stored
+
 ZONE_SAMPLE = 4096
 ZONES = 1024
 _LAST = "\U0010ffff"
@@ -71,8 +73,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     spot = F.concat("key", F.lit("\0"), "path", F.lit("\0"), F.hex(F.xxhash64("page_id", "path")))
     pages = (pages.select("page_id", host.alias("host"), path.alias("path"))
              .withColumn("key", host_key(F.col("host"))).withColumn("spot", spot))
-    sample = (pages.select("spot", F.xxhash64("spot", F.lit(1)).alias("draw"))
-              .orderBy("draw").limit(ZONE_SAMPLE).select("spot").toPandas()["spot"].sort_values())
+    sample = (stored(pages.select("spot", F.xxhash64("spot", F.lit(1)).alias("draw"))
+                     .orderBy("draw").limit(ZONE_SAMPLE), "url-rules").toPandas()["spot"].sort_values())
     cuts = sorted(set(sample[::max(1, ZONE_SAMPLE // ZONES)]))
 
     @F.pandas_udf("int")
