@@ -35,6 +35,38 @@ def test_compact_to_size_at_least_one_file(spark, scratch):
     assert spark.read.parquet(scratch).count() == 500
 
 
+def test_compaction_keeps_partitions(spark, scratch):
+    scratch = f"{scratch}/id=5/t"
+    (spark.range(600).selectExpr("id", "concat('0', id % 3) AS k", "if(id % 2 = 0, 'a b', null) AS part")
+     .repartition(10).write.partitionBy("k", "part").parquet(scratch))
+    before = sorted(map(str, spark.read.parquet(scratch).collect()))
+    folders = {root[len(scratch):] for root, _, _ in os.walk(scratch)}
+    maintenance.compact_into_files(spark, scratch, 2)
+    assert {root[len(scratch):] for root, _, _ in os.walk(scratch)} == folders
+    assert sum(len(data_files(root)) for root, _, _ in os.walk(scratch)) <= 6 + 2
+    assert sorted(map(str, spark.read.parquet(scratch).collect())) == before
+
+
+def test_paths_without_a_scheme_follow_the_default_file_system(spark):
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "hdfs://namenode:8020")
+    try:
+        assert maintenance.located(spark, "/data/t") == "hdfs://namenode:8020/data/t"
+        assert maintenance.located(spark, "file:/data/t") == "file:/data/t"
+    finally:
+        conf.set("fs.defaultFS", before)
+    assert maintenance.filesystem(maintenance.located(spark, "/data/a b"))[1] == "/data/a b"
+
+
+def test_copy_single_file(spark, scratch):
+    tree(f"{scratch}/src")
+    report = maintenance.copy_dataset(spark, f"{scratch}/src/a/b/data.bin", f"{scratch}/dst").collect()
+    assert [tuple(r) for r in report] == [("data.bin", 70_000, "copied")]
+    with open(f"{scratch}/src/a/b/data.bin", "rb") as a, open(f"{scratch}/dst/data.bin", "rb") as b:
+        assert a.read() == b.read()
+
+
 def test_compact_partition_leaves_others(spark, scratch):
     (spark.range(600).selectExpr("id", "id % 3 AS k").repartition(10).write.partitionBy("k").parquet(scratch))
     other = {f: os.path.getmtime(f"{scratch}/k=1/{f}") for f in data_files(f"{scratch}/k=1")}

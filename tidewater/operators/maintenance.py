@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
 from pyarrow import fs as pafs
@@ -48,10 +50,21 @@ COPY_SCHEMA = T.StructType([
 COPY_CHUNK = 8 * 1024 * 1024
 
 
+def located(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark reads it from: the cluster's default one if it names none."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    where = hadoop.Path(path)
+    if where.toUri().getScheme() is not None:
+        return path
+    if where.isAbsolute():
+        return where.makeQualified(hadoop.FileSystem.getDefaultUri(conf), where).toString()
+    return where.getFileSystem(conf).makeQualified(where).toString()
+
+
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system holding ``path`` and the path within it."""
-    if "://" not in path and not path.startswith("file:"):
-        return pafs.LocalFileSystem(), os.path.abspath(path)
+    """The file system holding ``path``, as ``located`` gives it, and the path within it."""
+    if "://" not in path or path.startswith("file:"):
+        return pafs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
     return pafs.FileSystem.from_uri(path)
 
 
@@ -82,6 +95,7 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     Hidden names, ``_`` markers and empty files are included.
     """
     ensure_checkpoint_dir(spark)
+    root = located(spark, root)
     width = spark.sparkContext.defaultParallelism
     frontier = spark.createDataFrame([("",)], "path string")
     levels = []
@@ -108,21 +122,21 @@ def data_bytes(spark: SparkSession, path: str) -> int:
 
 # ------------------------------------------------------------------ compaction
 
-def _swap(old: str, new: str) -> str:
+def _swap(spark: SparkSession, old: str, new: str) -> str:
     """Put folder ``new`` in the place of folder ``old``; returns where the old files now are.
 
     The old files are set aside next to the table, never deleted here: removing
     a table's previous files is left to whoever owns the table, once they have
     checked the new one.
     """
-    fsys, old_p = filesystem(old)
-    _, new_p = filesystem(new)
-    replaced = f"{old_p.rstrip('/')}.replaced-{uuid.uuid4().hex}"
-    fsys.move(old_p, replaced)
+    replaced = f"{old.rstrip('/')}.replaced-{uuid.uuid4().hex}"
+    fsys, old_p = filesystem(located(spark, old))
+    new_p, replaced_p = (filesystem(located(spark, p))[1] for p in (new, replaced))
+    fsys.move(old_p, replaced_p)
     try:
         fsys.move(new_p, old_p)
     except Exception:
-        fsys.move(replaced, old_p)
+        fsys.move(replaced_p, old_p)
         raise
     return replaced
 
@@ -131,24 +145,42 @@ def _staging(path: str) -> str:
     return f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
 
 
-def _rewrite_checked(spark: SparkSession, rows: DataFrame, target: str, n_files: int) -> str:
-    expected = rows.count()
-    staging = _staging(target)
-    rows.repartition(n_files).write.parquet(staging)
-    written = spark.read.parquet(staging).count()
-    if written != expected:
-        fsys, staged = filesystem(staging)
-        fsys.delete_dir(staged)
-        raise RuntimeError(f"compaction of {target} wrote {written} rows, expected {expected}")
-    return _swap(target, staging)
+def partition_columns(rows: DataFrame, path: str) -> list[str]:
+    """The columns that the folders below the table at ``path`` are named for, outermost first."""
+    first = rows.select(F.col("_metadata.file_path")).first()
+    folders = unquote(urlsplit(first[0]).path).split("/")[:-1] if first else []
+    depth = len(urlsplit(located(rows.sparkSession, path)).path.rstrip("/").split("/"))
+    named = {c.lower(): c for c in rows.columns}
+    return [named[unquote(f.split("=")[0]).lower()] for f in folders[depth:] if "=" in f]
 
 
 def compact_into_files(spark: SparkSession, path: str, n_files: int) -> str:
-    """Rewrite the (unpartitioned) Parquet table at ``path`` as ``n_files`` files, rows unchanged.
+    """Rewrite the Parquet table at ``path`` as ``n_files`` files, rows unchanged.
 
-    Returns the folder now holding the replaced files.
+    A partitioned table keeps its partition folders. Its rows are dealt to ``n_files``
+    tasks in the order of the partitions, so it has at most ``n_files`` files more than
+    partitions, and a large partition is written by several tasks. Returns the folder
+    now holding the replaced files.
     """
-    return _rewrite_checked(spark, spark.read.parquet(path), path, n_files)
+    rows = spark.read.parquet(path)
+    expected = rows.count()
+    keys = partition_columns(rows, path)
+    staging = _staging(path)
+    if keys:
+        # Read as text, the folder names stay as they are (01 does not become 1).
+        schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in keys else f for f in rows.schema])
+        place = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
+        (spark.read.schema(schema).parquet(path).select("*", *place)
+         .repartitionByRange(n_files, *keys, "__file", "__row").drop("__file", "__row")
+         .write.partitionBy(*keys).parquet(staging))
+    else:
+        rows.repartition(n_files).write.parquet(staging)
+    written = spark.read.parquet(staging).count()
+    if written != expected:
+        fsys, staged = filesystem(located(spark, staging))
+        fsys.delete_dir(staged)
+        raise RuntimeError(f"compaction of {path} wrote {written} rows, expected {expected}")
+    return _swap(spark, path, staging)
 
 
 def compact_to_size(spark: SparkSession, path: str, target_bytes: int = 128 * 1024 * 1024) -> int:
@@ -174,19 +206,20 @@ def compact_partition(spark: SparkSession, path: str, spec: dict[str, object], n
     staging = _staging(path)
     rows.repartition(n_files).write.parquet(staging)
     written = spark.read.parquet(staging).count()
-    fsys, staged = filesystem(staging)
+    fsys, staged = filesystem(located(spark, staging))
     if written != expected:
         fsys.delete_dir(staged)
         raise RuntimeError(f"compaction of {target} wrote {written} rows, expected {expected}")
-    _, target_p = filesystem(target)
+    _, target_p = filesystem(located(spark, target))
     name = target_p.rstrip("/").rsplit("/", 1)[-1]
     replaced = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}/{name}"
-    fsys.create_dir(replaced.rsplit("/", 1)[0], recursive=True)
-    fsys.move(target_p, filesystem(replaced)[1])
+    _, replaced_p = filesystem(located(spark, replaced))
+    fsys.create_dir(replaced_p.rsplit("/", 1)[0], recursive=True)
+    fsys.move(target_p, replaced_p)
     try:
         fsys.move(staged, target_p)
     except Exception:
-        fsys.move(filesystem(replaced)[1], target_p)
+        fsys.move(replaced_p, target_p)
         raise
     return replaced
 
@@ -243,19 +276,27 @@ def _copy_part(src: str, dst: str, ignore_failures: bool):
 
 def copy_dataset(spark: SparkSession, src: str, dst: str, max_tasks: int = 3,
                  ignore_failures: bool = False, overwrite: bool = False) -> DataFrame:
-    """Copy the tree under ``src`` into ``dst`` in ``max_tasks`` parallel tasks.
+    """Copy the tree under ``src``, or the single file ``src``, into ``dst`` in ``max_tasks`` parallel tasks.
 
     Empty files and folders, hidden names and markers are copied too. A
     non-empty target is refused unless ``overwrite``. Returns one row per file
     (path relative to ``src``, size, status); the copy runs once, eagerly.
     """
     ensure_checkpoint_dir(spark)
+    src, dst = located(spark, src), located(spark, dst)
     dfs, dpath = filesystem(dst)
     info = dfs.get_file_info(dpath)
     if info.type == pafs.FileType.Directory and not overwrite:
         if dfs.get_file_info(pafs.FileSelector(dpath, recursive=False)):
             raise FileExistsError(f"target {dst} is not empty; pass overwrite=True to copy into it")
-    manifest = file_inventory(spark, src)
+    sfs, spath = filesystem(src)
+    source = sfs.get_file_info(spath)
+    if source.type == pafs.FileType.File:
+        src = src.rsplit("/", 1)[0]
+        manifest = spark.createDataFrame([(source.base_name, False, source.size)],
+                                         "path string, is_dir boolean, size long")
+    else:
+        manifest = file_inventory(spark, src)
     report = (manifest.repartition(max_tasks)
               .mapInPandas(_copy_part(src, dst, ignore_failures), COPY_SCHEMA)
               .checkpoint(eager=True))

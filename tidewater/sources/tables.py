@@ -10,7 +10,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidewater.operators.maintenance import filesystem
+from tidewater.operators.maintenance import filesystem, located
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -128,7 +128,7 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     streamed from its parent folder, restricted to that file.
     """
     path = table_path(tables_dir, name)
-    fsys, local = filesystem(path)
+    fsys, local = filesystem(located(spark, path))
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
