@@ -38,6 +38,12 @@ def test_year_prefix_reaches_both_lottery_scans(spark, tables):
     assert len(plate_scans) == 2 and all("StringStartsWith(batch_num,2018)" in s for s in plate_scans)
 
 
+def test_order_dates_reach_the_orders_scan(spark, tables):
+    plan = plan_of(retail.small_basket_customers_job(spark, tables))
+    order_scans = [s for s in scans(plan) if "orders.parquet" in s]
+    assert order_scans and all("GreaterThanOrEqual(o_orderdate,1996-01-01" in s for s in order_scans)
+
+
 def test_message_scan_reads_only_what_the_report_needs(spark, tables):
     plan = plan_of(spend.hourly_spend_job(spark, tables))
     message_scans = [s for s in scans(plan) if "spend_messages" in s]

@@ -109,7 +109,8 @@ def winner_multipliers(apply: DataFrame, lucky: DataFrame,
     """
     wins = (lucky.where(F.col("batch_num") >= since)
             .groupBy("car_num").agg(F.count(F.lit(1)).alias("wins")))
-    per_winner = (max_tickets_per_draw(apply).join(wins, "car_num")
+    tickets = apply.join(wins.select("car_num"), "car_num", "left_semi")
+    per_winner = (max_tickets_per_draw(tickets).join(wins, "car_num")
                   .select((F.col("multiplier") * F.col("wins")).alias("multiplier")))
     return per_winner.groupBy("multiplier").agg(F.count(F.lit(1)).alias("cnt"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.relational import most_active_key, top_k
+from tidewater.operators.relational import top_k
 from tidewater.sources.tables import read_table
 
 DEFAULT_MOVIE = 2116
@@ -31,9 +31,11 @@ def rating_by_age(ratings: DataFrame, users: DataFrame, movie: int = DEFAULT_MOV
 
 def top_reviewer(ratings: DataFrame, users: DataFrame, sex: str = "F") -> DataFrame:
     """The user of ``sex`` with the most rating rows (ties to the lowest id), and that count."""
-    joined = ratings.select("userid").join(
-        users.where(F.col("sex") == sex).select("userid"), "userid")
-    return most_active_key(joined, "userid")
+    # Counting first lets a very active user reach the join as one row.
+    counts = ratings.groupBy("userid").agg(F.count(F.lit(1)).alias("cnt"))
+    rated = (counts.join(users.where(F.col("sex") == sex).select("userid"), "userid")
+             .groupBy("userid").agg(F.sum("cnt").alias("cnt")))
+    return top_k(rated, [F.col("cnt").desc(), F.col("userid").asc()], 1)
 
 
 def top_movies_by_sex(ratings: DataFrame, users: DataFrame, films: DataFrame,

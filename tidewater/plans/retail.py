@@ -8,6 +8,8 @@ pushes it into that scan, and the join to the fact reduces it before grouping.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,10 @@ def small_basket_customers(lineitem: DataFrame, orders: DataFrame, supplier: Dat
                            min_price_per_size: float = 30.0,
                            min_lines: int = 1, max_lines: int = 5) -> DataFrame:
     """Customers whose tickets bought on early month days hold 1-5 qualifying lines."""
+    # The date range repeats the year condition in a form that the scan can skip row groups by.
     early = (orders
+             .where((F.col("o_orderdate") >= F.lit(dt.date(min(years), 1, 1)))
+                    & (F.col("o_orderdate") < F.lit(dt.date(max(years) + 1, 1, 1))))
              .where(F.dayofmonth("o_orderdate").isin(*days) & F.year("o_orderdate").isin(*years))
              .select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey"))
     stores = supplier.where(F.col("s_nationkey") < max_nation).select(
@@ -31,7 +36,7 @@ def small_basket_customers(lineitem: DataFrame, orders: DataFrame, supplier: Dat
         & (F.try_divide(F.col("p_retailprice"), F.col("p_size")) > min_price_per_size)
     ).select(F.col("p_partkey").alias("l_partkey"))
     lines = (lineitem.select("l_orderkey", "l_suppkey", "l_partkey")
-             .join(early, "l_orderkey").join(stores, "l_suppkey").join(households, "l_partkey"))
+             .join(stores, "l_suppkey").join(households, "l_partkey").join(early, "l_orderkey"))
     tickets = (lines.groupBy("l_orderkey", "o_custkey").agg(F.count(F.lit(1)).alias("cnt"))
                .where(F.col("cnt").between(min_lines, max_lines)))
     return (tickets.join(customer.select(F.col("c_custkey").alias("o_custkey"), "c_name"),

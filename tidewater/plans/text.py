@@ -44,7 +44,8 @@ def word_count_ranked(docs: DataFrame) -> DataFrame:
 
 def inverted_index(docs: DataFrame) -> DataFrame:
     """Word -> ascending distinct doc ids containing it."""
-    return doc_tokens(docs).groupBy("word").agg(F.sort_array(F.collect_set("doc_id")).alias("docs"))
+    return (doc_tokens(docs).distinct()
+            .groupBy("word").agg(F.sort_array(F.collect_list("doc_id")).alias("docs")))
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
