@@ -9,9 +9,9 @@ least the threshold. The steps:
    MATCHES + 1`` rarest pairs, so only these are posted.
 3. Classes that meet under a rare pair are all compared. Under a frequent pair, each
    class is compared with one central class (that with the fewest shingles of its own);
-   a class that these links leave in another component is compared with the others that
-   its own shingles still allow it to be linked to. Classes in one component need no
-   further comparison.
+   a class that these links leave in another component is compared with those that share
+   one of its edits, the shingles that its nearest centre lacks, and with those small
+   enough to be linked to it without. Classes in one component need no further comparison.
 4. Pairs that agree in enough coordinates are confirmed on the full shingle sets.
 5. Components of the confirmed links give each document its group.
 """
@@ -85,6 +85,21 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _beside_centre(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "text_a"):
+            left, right = (shingles(*hash_words(batch[c]), width, whole_if_shorter=True)
+                           for c in ("text_a", "text_b"))
+            shared, edits = np.zeros(batch.num_rows, np.int64), []
+            for i in range(batch.num_rows):
+                a, b = (np.unique(runs[ends[i]:ends[i + 1]]) for runs, ends in (left, right))
+                edits.append(np.setdiff1d(a, b, assume_unique=True).view(np.int64))
+                shared[i] = len(a) - len(edits[i])
+            yield pa.RecordBatch.from_arrays([batch["a"], pa.array(shared), pa.array(edits, pa.list_(pa.int64()))],
+                                             ["node", "shared", "edits"])
+    return run
+
+
 def _member(name: str) -> Column:
     return F.struct("node", "n", "pairs", "own").alias(name)
 
@@ -103,11 +118,14 @@ def _likely(pairs: DataFrame, percent: int) -> DataFrame:
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    sides = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-    return stored(sides.select("a", "b", "text_a", "text_b")
-                  .mapInArrow(_confirm(width, percent), "a long, b long"), "near-duplicates")
+    return stored(_with_texts(pairs, texts).mapInArrow(_confirm(width, percent), "a long, b long"), "near-duplicates")
 
 
 def _size_bin(size: Column) -> Column:
@@ -152,9 +170,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("node", "text").dropDuplicates(["node"]), "near-duplicates")
     links = _confirmed(met, texts, width, percent)
 
-    only = (texts.join(many.select("node").distinct(), "node").select("node", "text")
-            .mapInArrow(_shingle_rows(width), "node long, shingle long")
-            .groupBy("shingle").agg(F.count(F.lit(1)).alias("df"), F.min("node").alias("node")).where("df = 1")
+    shingled = (texts.join(many.select("node").distinct(), "node").select("node", "text")
+                .mapInArrow(_shingle_rows(width), "node long, shingle long"))
+    only = (shingled.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"), F.min("node").alias("node")).where("df = 1")
             .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
     many = stored(many.drop("own").join(only, "node", "left").fillna(0, ["own"]), "near-duplicates")
     central = many.groupBy("pair").agg(F.min(F.struct(
@@ -165,15 +183,34 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     roots = stored(connected_components(
         links.unionByName(central_links).toDF("src", "dst"), "near-duplicates"), "near-duplicates")
     many = stored(many.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "near-duplicates")
-    central = many.groupBy("pair").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "node", "root"))
-                                       .getField("root").alias("central_root"))
-    loose = many.join(central, "pair").where("root <> central_root")
-    reach = F.expr(f"{100 + percent} * (n - own) / {percent} - n")
-    probes = (loose.withColumn("reach", reach).where(F.col("reach") * 100 >= F.col("n") * percent)
-              .select("pair", "root", _member("x"), F.explode(F.sequence(
+    central = many.groupBy("pair").agg(F.min(F.struct(
+        (F.col("own") / F.col("n")).alias("share"), "node", "root", "pairs")).alias("centre"))
+
+    def reach(common: str) -> Column:
+        """The greatest size of a set that can be linked to one of size ``n`` by ``common`` shingles."""
+        return F.expr(f"{100 + percent} * {common} / {percent} - n")
+
+    loose = (many.join(central, "pair").where("root <> centre.root")
+             .where(reach("(n - own)") * 100 >= F.col("n") * percent))
+    nearest = loose.groupBy(F.col("node").alias("a")).agg(F.max(F.struct(
+        F.size(F.array_intersect("pairs", "centre.pairs")), F.col("centre.node").alias("b"))).getField("b").alias("b"))
+    beside = stored(_with_texts(nearest, texts).mapInArrow(
+        _beside_centre(width), "node long, shared long, edits array<long>"), "near-duplicates")
+    # Without a common edit, a link has only shingles of the centre, so the other set is small.
+    probes = (loose.join(beside.select("node", "shared"), "node").withColumn("reach", reach("shared"))
+              .where(F.col("reach") * 100 >= F.col("n") * percent)
+              .select("pair", "root", "reach", _member("x"), F.explode(F.sequence(
                   _size_bin(F.col("n") * percent / 100), _size_bin(F.col("reach")))).alias("bin")))
     others = many.select("pair", F.col("root").alias("other"), _member("y"), _size_bin(F.col("n")).alias("bin"))
-    rest = _likely(probes.join(others, ["pair", "bin"]).where("root <> other"), percent)
+    smaller = probes.join(others, ["pair", "bin"]).where("root <> other AND y.n <= reach").select("x", "y")
+    members = many.select("node", "root", _member("member")).dropDuplicates(["node"])
+    edited = (beside.select(F.col("node").alias("a"), "shared", F.explode("edits").alias("shingle"))
+              .join(shingled.withColumnRenamed("node", "b"), "shingle").where("a <> b")
+              .groupBy("a", "b", "shared").agg(F.count(F.lit(1)).alias("common"))
+              .join(members.toDF("a", "root", "x"), "a").join(members.toDF("b", "other", "y"), "b")
+              .where(F.expr(f"root <> other AND {100 + percent} * (shared + common) >= {percent} * (x.n + y.n)"))
+              .select("x", "y"))
+    rest = _likely(smaller.unionByName(edited), percent)
     loose_links = _confirmed(rest, texts, width, percent)
 
     roots = connected_components(roots.toDF("src", "dst").unionByName(loose_links.toDF("src", "dst")),
