@@ -204,11 +204,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     others = many.select("pair", F.col("root").alias("other"), _member("y"), _size_bin(F.col("n")).alias("bin"))
     smaller = probes.join(others, ["pair", "bin"]).where("root <> other AND y.n <= reach").select("x", "y")
     members = many.select("node", "root", _member("member")).dropDuplicates(["node"])
-    edited = (beside.select(F.col("node").alias("a"), "shared", F.explode("edits").alias("shingle"))
-              .join(shingled.withColumnRenamed("node", "b"), "shingle").where("a <> b")
-              .groupBy("a", "b", "shared").agg(F.count(F.lit(1)).alias("common"))
+    # A link has at least ``least`` common edits, so one of them is among all but the ``least - 1`` most frequent.
+    least = F.expr(f"greatest(1, ceil({percent} * (shared + size(edits)) / 100) - shared)").cast("int")
+    frequent = shingled.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    rarest = (beside.select(F.col("node").alias("a"), "shared", least.alias("least"), F.explode("edits").alias("shingle"))
+              .join(frequent, "shingle").groupBy("a", "shared", "least")
+              .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("met"))
+              .select("a", "shared", "least", F.explode(F.expr(
+                  "slice(met, 1, greatest(0, size(met) - least + 1))")).alias("m"))
+              .select("a", "shared", "least", "m.shingle"))
+    edited = (rarest.join(shingled.withColumnRenamed("node", "b"), "shingle").where("a <> b")
+              .groupBy("a", "b", "shared", "least").agg(F.count(F.lit(1)).alias("common"))
               .join(members.toDF("a", "root", "x"), "a").join(members.toDF("b", "other", "y"), "b")
-              .where(F.expr(f"root <> other AND {100 + percent} * (shared + common) >= {percent} * (x.n + y.n)"))
+              .where("root <> other")
+              .where(F.expr(f"{100 + percent} * (shared + common + least - 1) >= {percent} * (x.n + y.n)"))
               .select("x", "y"))
     rest = _likely(smaller.unionByName(edited), percent)
     loose_links = _confirmed(rest, texts, width, percent)
