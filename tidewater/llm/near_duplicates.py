@@ -65,8 +65,9 @@ def _shingle_rows(width: int):
             nodes = batch["node"].to_numpy()
             for i in range(batch.num_rows):
                 own = np.unique(runs[ends[i]:ends[i + 1]]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), nodes[i])), pa.array(own)],
-                                                 ["node", "shingle"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(own), nodes[i])), pa.array(np.full(len(own), len(own))), pa.array(own)],
+                    ["node", "n", "shingle"])
     return run
 
 
@@ -171,7 +172,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = _confirmed(met, texts, width, percent)
 
     shingled = (texts.join(many.select("node").distinct(), "node").select("node", "text")
-                .mapInArrow(_shingle_rows(width), "node long, shingle long"))
+                .mapInArrow(_shingle_rows(width), "node long, n long, shingle long"))
     only = (shingled.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"), F.min("node").alias("node")).where("df = 1")
             .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
     many = stored(many.drop("own").join(only, "node", "left").fillna(0, ["own"]), "near-duplicates")
@@ -204,21 +205,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     others = many.select("pair", F.col("root").alias("other"), _member("y"), _size_bin(F.col("n")).alias("bin"))
     smaller = probes.join(others, ["pair", "bin"]).where("root <> other AND y.n <= reach").select("x", "y")
     members = many.select("node", "root", _member("member")).dropDuplicates(["node"])
-    # A link has at least ``least`` common edits, so one of them is among all but the ``least - 1`` most frequent.
-    least = F.expr(f"greatest(1, ceil({percent} * (shared + size(edits)) / 100) - shared)").cast("int")
+    # Let a class have ``shared`` shingles of its centre. A link to a set of more than reach(shared) needs common
+    # edits, the more the larger the set is. So one of them has so many more frequent edits before it (``rank``)
+    # that the set is no larger than reach(shared + rank + 1). Both bounds are widened against rounding.
     frequent = shingled.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    rarest = (beside.select(F.col("node").alias("a"), "shared", least.alias("least"), F.explode("edits").alias("shingle"))
-              .join(frequent, "shingle").groupBy("a", "shared", "least")
-              .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("met"))
-              .select("a", "shared", "least", F.explode(F.expr(
-                  "slice(met, 1, greatest(0, size(met) - least + 1))")).alias("m"))
-              .select("a", "shared", "least", "m.shingle"))
-    edited = (rarest.join(shingled.withColumnRenamed("node", "b"), "shingle").where("a <> b")
-              .groupBy("a", "b", "shared", "least").agg(F.count(F.lit(1)).alias("common"))
+    ranked = (beside.select(F.col("node").alias("a"), "shared", F.explode("edits").alias("shingle"))
+              .join(frequent, "shingle").groupBy("a", "shared")
+              .agg(F.sort_array(F.collect_list(F.struct("df", "shingle")), asc=False).alias("met"))
+              .select("a", "shared", F.posexplode("met").alias("rank", "m"))
+              .join(members.select(F.col("node").alias("a"), "member.n"), "a")
+              .select("a", "m.shingle", (F.greatest(reach("shared"), F.col("n") * percent / 100) - 0.001).alias("over"),
+                      (F.least(reach("(shared + rank + 1)"), F.col("n") * 100 / percent) + 0.001).alias("upto"))
+              .where("over <= upto")
+              .withColumn("bin", F.explode(F.sequence(_size_bin(F.col("over")), _size_bin(F.col("upto"))))))
+    holders = shingled.select("shingle", F.col("node").alias("b"), F.col("n").alias("size"),
+                              _size_bin(F.col("n")).alias("bin"))
+    edited = (ranked.join(holders, (ranked["shingle"] == holders["shingle"]) & (ranked["bin"] == holders["bin"])
+                          & F.expr("a <> b AND size BETWEEN over AND upto"))
+              .select("a", "b").distinct()
               .join(members.toDF("a", "root", "x"), "a").join(members.toDF("b", "other", "y"), "b")
-              .where("root <> other")
-              .where(F.expr(f"{100 + percent} * (shared + common + least - 1) >= {percent} * (x.n + y.n)"))
-              .select("x", "y"))
+              .where("root <> other").select("x", "y"))
     rest = _likely(smaller.unionByName(edited), percent)
     loose_links = _confirmed(rest, texts, width, percent)
 
