@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from tidewater.operators import cells
+from tidewater.plans.students import class_scores
 
 SCHEMA = "row_key string, family string, qualifier string, value string, version long, is_delete boolean"
 
@@ -50,3 +51,12 @@ def test_stored_table_load_delete_and_no_reseed(spark, scratch):
     assert cells.load_cells(spark, name, df, f"{scratch}/q2").count() == 13
     cells.drop_table(spark, name)
     assert not spark.catalog.tableExists(name)
+
+
+def test_class_scores(spark):
+    rows = [("a", "info", "class", " 1 ", 1, False), ("a", "score", "understanding", " 80", 1, False),
+            ("b", "info", "class", "1", 1, False), ("b", "score", "understanding", "8x", 1, False),
+            ("b", "score", "programming", "70", 1, False), ("c", "score", "programming", "1000", 1, False),
+            ("d", "info", "class", None, 1, False), ("e", "info", "class", "1", 2, True)]
+    got = class_scores(cells.current_cells(spark.createDataFrame(rows, SCHEMA)))
+    assert {tuple(r) for r in got.collect()} == {("1", 2, 80.0, 70.0), (None, 2, None, None)}

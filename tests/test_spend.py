@@ -117,3 +117,11 @@ def test_report_revisions_count_late_messages(spark):
     tx = decoded(msgs(spark, rows), keep=["timestamp"])
     got = [tuple(r) for r in spend.report_revisions(tx).collect()]
     assert got == [(dt.date(2024, 3, 1), 1, 2, 10)]
+
+
+def test_topic_audit(spark):
+    sent = "1,5,2024-03-01 10:00:00"
+    rows = [("t", 0, 3, sent), ("t", 0, 3, sent), ("t", 0, 4, sent), ("t", 0, 7, "junk"), ("t", 0, 8, None),
+            ("t", 1, 0, None)]
+    got = spend.topic_audit(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"))
+    assert {tuple(r) for r in got.collect()} == {("t", 0, 3, 8, 4, 2, 1, 2, 1), ("t", 1, 0, 0, 1, 0, 0, 1, 0)}

@@ -25,6 +25,8 @@ CASES = [
     (text.word_count_job, text.WORD_COUNT_SQL),
     (traffic.traffic_totals_job, traffic.TRAFFIC_TOTALS_SQL),
     (students.cells_delete_job, students.CELLS_DELETE_SQL),
+    (students.class_scores_job, students.CLASS_SCORES_SQL),
+    (spend.topic_audit_job, spend.TOPIC_AUDIT_SQL),
     (layers.retry_join_dead_letter_job, layers.RETRY_JOIN_DEAD_LETTER_SQL),
     (layers.batch_layer_refresh_job, layers.BATCH_LAYER_REFRESH_SQL),
     (layers.layer_drift_job, layers.LAYER_DRIFT_SQL),

@@ -119,6 +119,27 @@ def account_bags(tx: DataFrame, changes: DataFrame, bad: DataFrame) -> DataFrame
     }, key="account_id")
 
 
+def topic_audit(messages: DataFrame) -> DataFrame:
+    """Per topic and partition: offsets lost, copied, undecodable and sent again by the producer.
+
+    Copies are counted away first, then equal transactions, so a message received or
+    sent many times reaches the last aggregation as one row.
+    """
+    once = messages.groupBy(*COORDINATES, "value").agg(F.count(F.lit(1)).alias("received"))
+    sent = (with_payload(once).groupBy("topic", "partition", "tx")
+            .agg(F.min("offset").alias("low"), F.max("offset").alias("high"),
+                 F.count(F.lit(1)).alias("times"), F.sum("received").alias("received")))
+    decodes = F.col("tx").isNotNull()
+    totals = sent.groupBy("topic", "partition").agg(
+        F.min("low").alias("first_offset"), F.max("high").alias("last_offset"),
+        F.sum("times").alias("messages"), F.sum("received").alias("received"),
+        F.sum(F.when(decodes, 0).otherwise(F.col("times"))).alias("undecodable"),
+        F.sum(F.when(decodes, F.col("times") - 1).otherwise(0)).alias("resent"))
+    return totals.select("topic", "partition", "first_offset", "last_offset", "messages",
+                         (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing"),
+                         (F.col("received") - F.col("messages")).alias("copies"), "undecodable", "resent")
+
+
 def report_revisions(tx_with_arrival: DataFrame) -> DataFrame:
     """Per UTC day: hourly totals revised after their hour ended, and the late messages behind them.
 
@@ -157,6 +178,10 @@ def spend_report_revisions_job(spark: SparkSession, tables_dir: str) -> DataFram
     return report_revisions(transactions(spark, tables_dir, keep=["timestamp"]))
 
 
+def topic_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topic_audit(read_table(spark, tables_dir, "spend_messages"))
+
+
 def hourly_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_spend(transactions(spark, tables_dir))
 
@@ -201,6 +226,17 @@ DECODE_TRANSACTIONS_SQL = _DECODED_CTE + """
 SELECT topic, "partition", "offset", account_id, amount, transaction_time FROM d
 """
 
+TOPIC_AUDIT_SQL = _DECODED_CTE + """,
+r AS (SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+             count(DISTINCT "offset") AS messages, count(*) AS received FROM spend_messages GROUP BY 1, 2),
+g AS (SELECT topic, "partition", count(*) AS good, count(DISTINCT (account_id, amount, transaction_time)) AS kinds
+      FROM d GROUP BY 1, 2)
+SELECT r.topic, r."partition", first_offset, last_offset, messages,
+       last_offset - first_offset + 1 - messages AS missing, received - messages AS copies,
+       messages - coalesce(good, 0) AS undecodable, coalesce(good - kinds, 0) AS resent
+FROM r LEFT JOIN g ON r.topic = g.topic AND r."partition" = g."partition"
+"""
+
 HOURLY_SPEND_SQL = _DECODED_CTE + """
 SELECT account_id, date_trunc('hour', transaction_time) AS log_ts, sum(amount)::BIGINT AS amount
 FROM d GROUP BY 1, 2

@@ -47,6 +47,25 @@ def cells_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.count_rows(cells.current_cells(student_cells(spark, tables_dir)))
 
 
+def class_scores(current: DataFrame) -> DataFrame:
+    """Students and average scores per class, from current cells; a score is one to three digits."""
+    def cell(family: str, qualifier: str):
+        return F.max(F.when((F.col("family") == family) & (F.col("qualifier") == qualifier), F.trim("value")))
+
+    def average(name: str):
+        return F.avg(F.when(F.col(name).rlike(r"^[0-9]{1,3}\z"), F.col(name).try_cast("int"))).alias(f"{name}_avg")
+
+    students = current.groupBy("row_key").agg(
+        cell("info", "class").alias("class"), cell("score", "understanding").alias("understanding"),
+        cell("score", "programming").alias("programming"))
+    return students.groupBy("class").agg(F.count(F.lit(1)).alias("students"),
+                                         average("understanding"), average("programming"))
+
+
+def class_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return class_scores(cells.current_cells(student_cells(spark, tables_dir)))
+
+
 def cells_delete_job(spark: SparkSession, tables_dir: str, class_value: str = "8") -> DataFrame:
     """Delete ``score:programming`` of every row whose current ``info:class`` is ``class_value``."""
     name, table = _stored(spark, tables_dir)
@@ -72,6 +91,17 @@ CELLS_CURRENT_SQL = _CURRENT_CTE + "SELECT * FROM cur"
 
 CELLS_COUNT_SQL = _CURRENT_CTE + "SELECT count(DISTINCT row_key) AS live_rows FROM cur"
 
+CLASS_SCORES_SQL = _CURRENT_CTE + """,
+s AS (SELECT row_key, max(trim(value, ' ')) FILTER (family = 'info' AND qualifier = 'class') AS class,
+             max(trim(value, ' ')) FILTER (family = 'score' AND qualifier = 'understanding') AS u,
+             max(trim(value, ' ')) FILTER (family = 'score' AND qualifier = 'programming') AS p
+      FROM cur GROUP BY row_key)
+SELECT class, count(*) AS students,
+       avg(CASE WHEN regexp_full_match(u, '[0-9]{1,3}') THEN TRY_CAST(u AS INTEGER) END) AS understanding_avg,
+       avg(CASE WHEN regexp_full_match(p, '[0-9]{1,3}') THEN TRY_CAST(p AS INTEGER) END) AS programming_avg
+FROM s GROUP BY class
+"""
+
 CELLS_LOAD_SQL = """
 SELECT DISTINCT row_key, family, qualifier, value, version, is_delete
 FROM student_cells WHERE family IN ('info', 'score')
