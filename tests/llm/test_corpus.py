@@ -88,6 +88,14 @@ def test_leaks(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_of_many_short_items(spark):
+    items = [(i, prose(1000 + i, 8 + i % 20)) for i in range(1000)]
+    docs = [(i, f"{prose(5000 + i, 40 + i % 16)} {text} {prose(7000 + i, 40)}") for i, text in items]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i, _ in items} <= {(r.doc_id, r.item_id) for r in found.collect()}
+
+
 @pytest.mark.parametrize("rows", [[(i, "x") for i in range(997)], [(7, "same")] * 500 + [(None, None)] * 30, [(1, "a")], []])
 def test_ring_shards_are_even_and_gapless(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("slot", F.lit("mine"))

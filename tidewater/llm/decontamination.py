@@ -1,10 +1,11 @@
 """Find benchmark passages in documents by latent semantic retrieval.
 
 1. Count in how many passages each benchmark word occurs, over all documents.
-2. Take the leading singular vectors of the TF-IDF matrix of benchmark passages and a
-   bounded sample of document passages by a distributed randomised SVD: each pass over
-   the rows sums their products with the current basis.
-3. Project every passage of every document; a cosine above a threshold with a benchmark
+2. Take the leading singular vectors of the TF-IDF matrix of benchmark passages by a
+   distributed randomised SVD: each pass over the rows sums their products with the
+   current basis. A search has no more passages than vectors, so they lose nothing.
+3. Leave out the items of which no stretch of text has enough words. Project every other
+   passage of every document; a cosine above a threshold with a benchmark
    passage makes a candidate.
 4. Confirm a candidate if the longest common subsequence of words covers most of the
    benchmark item, or covers less but holds the item's answer, its last words.
@@ -22,14 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storing import stored
-from tidewater.llm.words import by_size, byte_table, hash_words, mix
+from tidewater.llm.words import by_size, byte_table, hash_words
 
 STEP = 16  # a passage is two steps of this many words; passages overlap by one step
 RANK = 512
-SAMPLE = 1024
-TASK_SAMPLE = 64
 TASKS = 4
-ITEMS_AT_ONCE = 1000
+STRETCH = 16  # steps that are searched together
 COSINE = 0.4
 COVERED, COVERED_WITH_ANSWER, ANSWER_WORDS = 0.7, 0.5, 4
 _TABLE = byte_table(separators=string.punctuation.encode())
@@ -70,9 +69,9 @@ def _steps(ends: np.ndarray) -> np.ndarray:
 
 
 def _count(words: np.ndarray):
-    """Per task: in how many steps each benchmark word occurs, the number of steps, and sampled passages."""
+    """Per task: in how many steps each benchmark word occurs, and the number of steps as word -1."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total, drawn = np.zeros(len(words), np.int64), 0, []
+        seen, total = np.zeros(len(words), np.int64), 0
         for batch in by_size(batches, "text", 1 << 20):
             hashes, ends = hash_words(batch["text"], _TABLE)
             at, begins = _known(hashes, words), _steps(ends)
@@ -81,18 +80,9 @@ def _count(words: np.ndarray):
             which = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(hashes)))
             seen += np.bincount(np.unique(which[at >= 0] * len(words) + at[at >= 0]) % len(words), minlength=len(words))
             total += len(begins)
-            draws = mix(hashes[begins])
-            for i in np.argsort(draws)[:4]:
-                drawn.append((int(draws[i] >> np.uint64(1)), at[begins[i]:begins[i] + 2 * STEP]))
-            drawn = sorted(drawn, key=lambda d: d[0])[:TASK_SAMPLE]
         found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({
-            "word": [-1, *found.tolist(), *[None] * len(drawn)],
-            "steps": [total, *seen[found].tolist(), *[None] * len(drawn)],
-            "draw": [None] * (1 + len(found)) + [d for d, _ in drawn],
-            "passage": [None] * (1 + len(found)) + [p[p >= 0].tolist() for _, p in drawn],
-        }, pa.schema([("word", pa.int64()), ("steps", pa.int64()), ("draw", pa.int64()),
-                      ("passage", pa.list_(pa.int64()))]))
+        yield pa.RecordBatch.from_pydict({"word": [-1, *found.tolist()], "steps": [total, *seen[found].tolist()]},
+                                         pa.schema([("word", pa.int64()), ("steps", pa.int64())]))
     return run
 
 
@@ -157,68 +147,82 @@ class Item:
 class Searcher:
     """Finds benchmark items in texts; holds only benchmark-sized data."""
 
-    def __init__(self, benchmark: Benchmark, weights: np.ndarray, unknown: float, basis: np.ndarray):
-        self.benchmark, self.weights, self.unknown = benchmark, weights.astype(np.float32), unknown
-        self.vectors = (self.weights[:, None] * basis).astype(np.float32)
+    def __init__(self, benchmark: Benchmark, weights: np.ndarray, basis: np.ndarray):
+        self.benchmark = benchmark
+        self.vectors = (weights[:, None] * basis).astype(np.float32)
         known = np.array([self.vectors[p].sum(0) for p in benchmark.passages], np.float32)
         self.items = [Item(words) for words in benchmark.items]
+        self.reach = max(item.length for item in self.items)
+        self.least = np.array([max(COVERED_WITH_ANSWER * item.length, 1) for item in self.items])
+        # How many words of each item a benchmark word stands for.
+        self.uses = np.zeros((len(weights), len(self.items)), np.float32)
+        for i, words in enumerate(benchmark.items):
+            np.add.at(self.uses[:, i], np.searchsorted(benchmark.words, words), 1)
         self.passages = known / np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-9)
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """``(row, item, share of the item's words found)`` of every confirmed item of each text."""
         hashes, ends = hash_words(texts, _TABLE)
-        begins = _steps(ends)
-        if not len(begins):
-            return []
         at = _known(hashes, self.benchmark.words)
-        squares = np.where(at >= 0, self.weights[at], self.unknown) ** 2
-        rows = np.searchsorted(ends, begins, "right") - 1
-        stops = np.minimum(begins + 2 * STEP, ends[rows + 1])
-        size, known = (np.diff(np.concatenate([[0.0], np.cumsum(x)])[[begins, stops]], axis=0)[0]
-                       for x in (squares, np.where(at >= 0, squares, 0)))
-        # No cosine can exceed the root of the benchmark words' share of a passage's squared length.
-        hopeful = np.flatnonzero((size > 0) & (known >= COSINE ** 2 * size))
-        near: dict[tuple[int, int], list[int]] = {}
-        for part in (hopeful[i:i + 1024] for i in range(0, len(hopeful), 1024)):
-            sums = np.array([self.vectors[(w := at[begins[s]:stops[s]])[w >= 0]].sum(0) for s in part], np.float32)
-            cosines = sums @ self.passages.T / np.sqrt(size[part, None])
-            step, passage = np.nonzero(cosines >= COSINE)
-            for s, item in zip(part[step].tolist(), self.benchmark.owners[passage].tolist(), strict=True):
-                near.setdefault((int(rows[s]), item), []).append(int(begins[s]))
-        found = []
-        for (row, item), places in near.items():
-            reach = self.items[item].length
-            best = max(self.items[item].covered(hashes[max(ends[row], place - reach):
-                                                       min(ends[row + 1], place + 2 * STEP + reach)])
-                       for place in places)
-            if best:
-                found.append((row, item, best))
-        return found
+        best: dict[tuple[int, int], float] = {}
+        for row, (first, end) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)):
+            for begin in range(first, end, STRETCH * STEP):
+                for place, item in self._candidates(at[:end], first, begin):
+                    reach = self.items[item].length
+                    share = self.items[item].covered(hashes[max(first, place - reach):
+                                                            min(end, place + 2 * STEP + reach)])
+                    if share > best.get((row, item), 0):
+                        best[row, item] = share
+        return [(*key, share) for key, share in best.items()]
+
+    def _candidates(self, at: np.ndarray, first: int, begin: int) -> set[tuple[int, int]]:
+        """Places of passages from ``begin`` on, and the items near them; the text is ``at[first:]``."""
+        stop = begin + (STRETCH + 1) * STEP
+        around = np.unique(at[max(first, begin - self.reach):stop + self.reach])
+        possible = self.uses[around[around >= 0]].sum(0) >= self.least
+        if not possible.any():
+            return set()
+        passages = np.flatnonzero(possible[self.benchmark.owners])
+        known = np.flatnonzero(at[begin:stop] >= 0)
+        filled, starts = np.unique(known // STEP, return_index=True)
+        steps = np.zeros((STRETCH + 1, self.vectors.shape[1]), np.float32)
+        if len(known):
+            steps[filled] = np.add.reduceat(self.vectors[at[begin + known]], starts)
+        sums = steps[:-1] + steps[1:]
+        lengths = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        cosines = sums @ self.passages[passages].T / lengths
+        step, passage = np.nonzero(cosines >= COSINE)
+        return set(zip((begin + step * STEP).tolist(), self.benchmark.owners[passages[passage]].tolist(), strict=True))
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
+    """The benchmark in blocks of at most RANK passages; an item with more is a block of its own."""
+    block, size = [], 0
+    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
+        passages = len(_read_benchmark([row]).passages)
+        if block and size + passages > RANK:
+            yield _read_benchmark(block)
+            block, size = [], 0
+        block.append(row)
+        size += passages
+    yield _read_benchmark(block)
 
 
 def _searchers(docs: DataFrame, benchmark: DataFrame) -> Iterator[Searcher]:
-    """A searcher for each block of ITEMS_AT_ONCE benchmark items."""
-    spark, block = docs.sparkSession, []
-    blocks = []
-    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        block.append(row)
-        if len(block) == ITEMS_AT_ONCE:
-            blocks, block = [*blocks, block], []
-    for rows in [*blocks, block]:
-        read = _read_benchmark(rows)
+    """A searcher for each block of the benchmark."""
+    for read in list(_blocks(benchmark)):
         if not len(read.words):
             continue
-        gathered = stored(docs.select("text").mapInArrow(
-            _count(read.words), "word long, steps long, draw long, passage array<long>"), "decontamination")
-        counts = dict(gathered.where("word is not null").groupBy("word").agg(F.sum("steps")).collect())
+        counts = dict(docs.select("text").mapInArrow(_count(read.words), "word long, steps long")
+                      .groupBy("word").agg(F.sum("steps")).collect())
         total = counts.pop(-1, 0) + len(read.passages)
         steps = np.ones(len(read.words))
         steps[list(counts)] += list(counts.values())
         weights = np.log(1 + total / steps)
-        own = spark.createDataFrame([(p.tolist(),) for p in read.passages], "passage array<long>")
-        sample = gathered.where("draw is not null").orderBy("draw").limit(SAMPLE).select("passage")
-        basis = _latent_basis(stored(own.unionByName(sample).repartition(TASKS), "decontamination"), weights, RANK)
-        yield Searcher(read, weights, float(np.log(1 + total)), basis)
+        own = docs.sparkSession.createDataFrame([(p.tolist(),) for p in read.passages], "passage array<long>")
+        basis = _latent_basis(stored(own.repartition(TASKS), "decontamination"), weights,
+                              min(RANK, len(read.passages)))
+        yield Searcher(read, weights, basis)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
