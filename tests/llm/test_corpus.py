@@ -4,13 +4,15 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import CLASHING, SCHEMA, odd_documents, prose
 from tidewater.llm import near_duplicates as nd
 from tidewater.llm.components import connected_components
-from tidewater.llm.decontamination import drop_leaks, find_leaks
+from tidewater.llm.decontamination import Searcher, _read_benchmark, drop_leaks, find_leaks
 from tidewater.llm.ring_shards import shard_by_ring
 from tidewater.llm.temperature_mix import count_words, mix_sources
 
@@ -96,6 +98,16 @@ def test_leaks_of_many_short_items(spark):
     assert {(i, i) for i, _ in items} <= {(r.doc_id, r.item_id) for r in found.collect()}
 
 
+def test_short_leaks_inside_other_text_of_a_large_corpus():
+    items = [(i, prose(1000 + i, 6 + i % 12)) for i in range(60)]
+    read = _read_benchmark(items)
+    # Benchmark words as common as in every fifth step, and words outside the benchmark all around.
+    searcher = Searcher(read, np.full(len(read.words), np.log(1 + 5.0)), np.eye(len(read.words)))
+    texts = pa.array([f"{' '.join(f'x{i}y{k}' for k in range(25))} {text} {' '.join(f'z{i}y{k}' for k in range(40))}"
+                      for i, text in items])
+    assert {(i, i) for i, _ in items} <= {f[:2] for f in searcher.find(texts)}
+
+
 @pytest.mark.parametrize("rows", [[(i, "x") for i in range(997)], [(7, "same")] * 500 + [(None, None)] * 30, [(1, "a")], []])
 def test_ring_shards_are_even_and_gapless(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("slot", F.lit("mine"))

@@ -6,7 +6,8 @@
    current basis. A search has no more passages than vectors, so they lose nothing.
 3. Leave out the items of which no stretch of text has enough words. Project every other
    passage of every document; a cosine above a threshold with a benchmark
-   passage makes a candidate.
+   passage makes a candidate. A document passage never counts as longer than the
+   benchmark passage, so text around a short item doesn't hide it.
 4. Confirm a candidate if the longest common subsequence of words covers most of the
    benchmark item, or covers less but holds the item's answer, its last words.
 """
@@ -158,7 +159,8 @@ class Searcher:
         self.uses = np.zeros((len(weights), len(self.items)), np.float32)
         for i, words in enumerate(benchmark.items):
             np.add.at(self.uses[:, i], np.searchsorted(benchmark.words, words), 1)
-        self.passages = known / np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-9)
+        self.lengths = np.maximum(np.linalg.norm(known, axis=1), 1e-9)
+        self.passages = known / self.lengths[:, None]
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """``(row, item, share of the item's words found)`` of every confirmed item of each text."""
@@ -190,7 +192,7 @@ class Searcher:
             steps[filled] = np.add.reduceat(self.vectors[at[begin + known]], starts)
         sums = steps[:-1] + steps[1:]
         lengths = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        cosines = sums @ self.passages[passages].T / lengths
+        cosines = sums @ self.passages[passages].T / np.minimum(lengths, self.lengths[passages])
         step, passage = np.nonzero(cosines >= COSINE)
         return set(zip((begin + step * STEP).tolist(), self.benchmark.owners[passages[passage]].tolist(), strict=True))
 
