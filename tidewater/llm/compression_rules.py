@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from tidewater.llm.words import by_size, byte_table, hash_words, shingles
 
 # Size in bytes, lowest and highest accepted ratio; linear in the logarithm of the size between them.
+# From 4096 bytes on, the lowest are what license texts and technical manuals reach.
 BANDS = [(64, 0.50, 1.60), (128, 0.60, 1.20), (256, 0.60, 0.95), (512, 0.53, 0.85), (1024, 0.49, 0.80),
-         (2048, 0.455, 0.75), (4096, 0.43, 0.70), (8192, 0.41, 0.68), (16384, 0.395, 0.66), (65536, 0.38, 0.65)]
+         (2048, 0.455, 0.75), (4096, 0.34, 0.70), (8192, 0.30, 0.68), (16384, 0.28, 0.66), (65536, 0.25, 0.65)]
 CHUNK_BYTES = 4096
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
