@@ -27,7 +27,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CLASSES = [
     ("hex_entropy", re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{20,}|[0-9A-F]{20,})(?![0-9A-Za-z])"),
      (re.compile("[0-9]"), re.compile("[A-Fa-f]")), 20, 3.0),
-    ("base64_entropy", re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"),
+    ("base64_entropy", re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"),
      (re.compile("[0-9]"), re.compile("[A-Z]"), re.compile("[a-z]")), 20, 3.7),
 ]
 # Strings that look random but are no secrets: identifiers of the 8-4-4-4-12 form, alphabets and counted digits.
