@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import os
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.compression_rules import compression_quality
 from tidewater.llm.decontamination import find_leaks
 from tidewater.llm.disclosure import personal_data
+from tidewater.llm.infilling import infill, restore
 from tidewater.llm.language_profiles import learn_profiles, predict_language
 from tidewater.llm.license_scan import scan_licenses
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.ring_shards import shard_by_ring
 from tidewater.llm.secrets import scan_secrets
 from tidewater.llm.temperature_mix import mix_sources
+from tidewater.llm.token_links import link_tokens, pair_counts, score_documents
 from tidewater.llm.url_rules import filter_urls
+from tidewater.llm.vocabularies import byte_level, pieces
 from tidewater.sources.tables import read_table
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -77,3 +84,19 @@ def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by runs of four words."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), width=4).drop("locator")
+
+
+def infilling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the output and of the text rebuilt from it."""
+    arranged = infill(read_table(spark, tables_dir, "documents"))
+    return restore(arranged).withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
+
+
+def token_links_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers meet in every document; their files lie in TOKENIZER_DIR by default."""
+    files = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    documents, postings = link_tokens(
+        read_table(spark, tables_dir, "documents"),
+        partial(byte_level, (files / "byte_bpe_50k.json").read_bytes()),
+        partial(pieces, (files / "piece_bpe_32k.model").read_bytes()))
+    return score_documents(documents, postings, pair_counts(postings))
