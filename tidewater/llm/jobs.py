@@ -20,6 +20,7 @@ from tidewater.llm.ring_shards import shard_by_ring
 from tidewater.llm.secrets import scan_secrets
 from tidewater.llm.temperature_mix import mix_sources
 from tidewater.llm.token_links import link_tokens, pair_counts, score_documents
+from tidewater.llm.toxicity import learn_lexicon, score_toxicity
 from tidewater.llm.url_rules import filter_urls
 from tidewater.llm.vocabularies import byte_level, pieces
 from tidewater.sources.tables import read_table
@@ -100,3 +101,11 @@ def token_links_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
         partial(byte_level, (files / "byte_bpe_50k.json").read_bytes()),
         partial(pieces, (files / "piece_bpe_32k.model").read_bytes()))
     return score_documents(documents, postings, pair_counts(postings))
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, by a lexicon learned from three quarters of the labelled ones."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scores = score_toxicity(docs, learn_lexicon(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
