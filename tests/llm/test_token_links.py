@@ -41,7 +41,7 @@ def test_byte_level_ids_equal_the_file_s_own_library(files):
     own.encode_special_tokens = True
     expected = [e.ids for e in own.encode_batch([" " + t for t in texts()], add_special_tokens=False)]
     encoder = byte_level(files[0])
-    assert encoder.encode(texts()) == expected
+    assert [encoder.encode(t) for t in texts()] == expected
     assert all(b"".join(encoder.tokens[i] for i in ids) == (" " + t).encode()
                for ids, t in zip(expected, texts(), strict=True))
 
@@ -55,7 +55,7 @@ def brute_force(rows, files):
     groups_of, held = [], defaultdict(set)
     for number, (_, text, *_) in enumerate(rows):
         groups = []
-        ids = (a.encode([text])[0], b.encode([text])[0]) if text else ([], [])
+        ids = (a.encode(text), b.encode(text)) if text else ([], [])
         spelled = [b"".join(e.tokens[i] for i in side) for e, side in zip((a, b), ids, strict=True)]
         if text and spelled == [(" " + text).encode()] * 2:
             ends_a, ends_b = ends([a.tokens[i] for i in ids[0]]), ends([b.tokens[i] for i in ids[1]])

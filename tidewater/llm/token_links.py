@@ -25,9 +25,9 @@ from tidewater.llm.storing import stored
 from tidewater.llm.vocabularies import Encoder
 from tidewater.llm.words import by_size
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 BLOCK_DOCS = 1 << 16
-LINKS_AT_ONCE = 1 << 22
+LINKS_AT_ONCE = 1 << 21
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 POSTING = {"a_id": pa.int32(), "b_id": pa.int32(), "plane": pa.int16(), "docs": pa.int32(), "bitmap": pa.binary()}
 
@@ -141,14 +141,14 @@ class _Aligner:
                 for e, mark in zip(self.encoders, "|;", strict=True)]
         self.texts = list(zip(inner, last, strict=True))
 
-    def tokens(self, texts: list[str]) -> list[list[list[int]]]:
-        """Both tokenizations of each text; none where one does not spell the text."""
-        both = [e.encode(texts) for e in self.encoders]
-        for i, text in enumerate(texts):
-            spelled = b" " + text.encode()
-            if not text or any(b"".join(map(e.tokens.__getitem__, ids[i])) != spelled
-                               for e, ids in zip(self.encoders, both, strict=True)):
-                both[0][i] = both[1][i] = []
+    def tokens(self, text: str) -> list[np.ndarray]:
+        """Both tokenizations of a text; none if one of them does not spell it."""
+        spelled, both = b" " + text.encode(), []
+        for encoder in self.encoders:
+            ids = encoder.encode(text) if text else []
+            if b"".join(map(encoder.tokens.__getitem__, ids)) != spelled:
+                return [np.empty(0, np.int32)] * 2
+            both.append(np.array(ids, np.int32))
         return both
 
     def spelled(self, groups: Groups) -> list[str]:
@@ -165,10 +165,9 @@ class _Aligner:
 
     def block(self, texts: list[str]) -> tuple[dict[str, pa.Array], Iterator[dict[str, pa.Array]]]:
         """The numbers of each document of a block, and the block's postings."""
-        ids = self.tokens(texts)
+        ids = list(zip(*map(self.tokens, texts), strict=True))
         counts = [np.array([len(t) for t in side], np.int64) for side in ids]
-        a, b = (np.fromiter((i for t in side for i in t), np.int64, int(n.sum())) for side, n in zip(ids, counts, strict=True))
-        groups = grouped(a, b, *self.lengths)
+        groups = grouped(*map(np.concatenate, ids), *self.lengths)
         size_a, size_b = groups.sizes
         doc_of = np.repeat(np.arange(len(texts)), counts[0])[groups.closes_a]
         ends = np.concatenate([[0], np.cumsum(counts[0] + counts[1])])

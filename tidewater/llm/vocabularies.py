@@ -18,8 +18,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 
 class Encoder(NamedTuple):
-    """``encode`` turns texts into token ids, special tokens being plain text; ``tokens`` holds each id's bytes."""
-    encode: Callable[[list[str]], list[list[int]]]
+    """``encode`` turns a text into token ids, special tokens being plain text; ``tokens`` holds each id's bytes."""
+    encode: Callable[[str], list[int]]
     tokens: list[bytes]
 
 
@@ -47,7 +47,7 @@ def byte_level(content: bytes) -> Encoder:
     plain = set(merged) | {model["vocab"][c] for c in letters}
     encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks={tokens[i]: i for i in plain},
                                  special_tokens={})
-    return Encoder(lambda texts: [encoding.encode_ordinary(" " + t) for t in texts], tokens)
+    return Encoder(lambda text: encoding.encode_ordinary(" " + text), tokens)
 
 
 def pieces(content: bytes) -> Encoder:
@@ -55,4 +55,4 @@ def pieces(content: bytes) -> Encoder:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     tokens = [bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i)
               else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
-    return Encoder(lambda texts: model.encode(texts, num_threads=1), tokens)
+    return Encoder(model.encode, tokens)
