@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.storing import stored
@@ -98,3 +98,20 @@ def shard_by_ring(docs: DataFrame, shards: int = 40, key: str = "doc_id", points
                              "slot": numbers[stretch, 1] + nth - starts[stretch]})
 
     return (ordered.withColumn("__to", assign("__at")).select(*docs.columns, "__to.shard", "__to.slot"))
+
+
+def slots_in_order(sharded: DataFrame, order: str) -> DataFrame:
+    """Number the slots of every shard anew by the column ``order``, which is dropped; ties in any order.
+
+    Rows are sorted by range, so a shard is never gathered in one task. Shards stay as
+    they are; an empty table stays empty.
+    """
+    parts = max(1, int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = stored(sharded.repartitionByRange(parts, "shard", order).sortWithinPartitions("shard", order)
+                     .drop("slot", order).withColumn("__at", F.monotonically_increasing_id()), "ring-shards")
+    part = F.shiftright("__at", 33)
+    runs = (ordered.groupBy("shard", part.alias("__part")).agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("n"))
+            .withColumn("__before", F.sum("n").over(Window.partitionBy("shard").orderBy("__part")) - F.col("n")))
+    return (ordered.withColumn("__part", part).join(F.broadcast(runs.drop("n")), ["shard", "__part"])
+            .select(*[c for c in ordered.columns if c not in ("shard", "__at")], "shard",
+                    (F.col("__at") - F.col("__first") + F.col("__before")).alias("slot")))
