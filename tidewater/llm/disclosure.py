@@ -1,17 +1,18 @@
 """Find and sanitise personal data by how much words disclose about it.
 
-Email addresses, network addresses, card and phone numbers are found by pattern. Words near
-them can give them away too: if a word hardly occurs in the corpus except near one
-address, it names its owner. The share of an entity's information that a word reveals is
-``log(p(entity | word) / p(entity)) / -log p(entity)``, estimated from document counts over
-the corpus. Words above one threshold are generalised, above a higher one removed.
-
-Everything is built-in column expressions.
+Email addresses, network addresses, card and phone numbers are found by pattern. Other words
+of the same text can give them away too: a word that hardly occurs in the corpus except
+together with one address names its owner. What a reader of the word still doesn't know
+about the entity is ``-log2 p(entity | word)`` bits, estimated from the documents that hold
+both. Words that leave at most one bit are generalised; those that leave next to nothing are removed.
+
+Everything is built-in column expressions. Positions come from running sums over the pieces
+of a text, so a text with very many matches takes time in proportion to them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.storing import stored
@@ -25,11 +26,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-REACH = 64
-GENERALISE, REMOVE, LEAST_TEXTS = 0.6, 0.9, 3
-_SEPARATORS = "\t\n\v\f\r.,;:!?\"'()[]"
+# Bits that a word may leave open at most. One more document with the word, but without the entity, is assumed:
+# a word seen once, beside the entity, leaves one bit; one seen four times, always beside it, a third.
+GENERALISE, REMOVE, ASSUMED = 1.0, 0.33, 1
 _SPANS = "array<struct<start:int,kind:int,stop:int>>"
-_FOUND = "array<struct<start:int,kind:int,stop:int,value:string,before:string,after:string>>"
 
 
 def _digits(found: Column) -> Column:
@@ -53,66 +53,60 @@ def _valid(kind: str, found: Column) -> Column:
     return F.length(_digits(found)).between(9, 15) if kind == "phone" else F.lit(True)
 
 
-def _ends(pieces: Column, gap: int = 0) -> Column:
-    """Where each piece ends, in code points, with ``gap`` characters between pieces."""
-    return F.aggregate(pieces, F.array().cast("array<int>"), lambda ends, piece: F.concat(
-        ends, F.array(F.coalesce(F.get(ends, F.size(ends) - 1) + gap, F.lit(0)) + F.length(piece))))
-
-
-def _matches(text: Column, kind: str) -> Column:
-    """Matches of a kind's pattern that pass its test, with the text up to REACH characters around them."""
-    marked = F.regexp_replace(F.translate(text, "\x01", "\x02"), PATTERNS[kind], "\x01$0\x01")
-    pieces = F.split(marked, "\x01")
-    parts = F.struct(pieces.alias("text"), _ends(pieces).alias("ends"))
-    found = F.transform(F.array(parts), lambda p: F.transform(
-        F.sequence(F.lit(1), F.size(p["text"]) - 2, F.lit(2)),
-        lambda i: F.struct(
-            F.get(p["ends"], i - 1).alias("start"), F.lit(BASE.index(kind)).alias("kind"),
-            F.get(p["ends"], i).alias("stop"), F.get(p["text"], i).alias("value"),
-            F.right(F.get(p["text"], i - 1), F.lit(REACH)).alias("before"),
-            F.left(F.get(p["text"], i + 1), F.lit(REACH)).alias("after"))))[0]
-    return F.when(F.contains(marked, F.lit("\x01")), F.filter(found, lambda m: _valid(kind, m["value"])))
-
-
-def _words(around: Column, first: Column, cut_start: Column, cut_end: Column) -> Column:
-    """Words of four letters or more in ``around``, which begins at ``first``; cut words at its ends are left out."""
-    parts = F.split(F.translate(around, _SEPARATORS, " " * len(_SEPARATORS)), " ")
-    words = F.transform(F.arrays_zip(parts.alias("word"), _ends(parts, 1).alias("stop")), lambda w, i: F.struct(
-        F.lower(w["word"]).alias("word"), (first + w["stop"] - F.length(w["word"])).alias("start"),
-        (first + w["stop"]).alias("stop"),
-        ((cut_start & (i == 0)) | (cut_end & (i == F.size(parts) - 1))).alias("cut")))
-    return F.filter(words, lambda w: ~w["cut"] & w["word"].rlike(r"^\p{L}{4,}$"))
-
-
-def _revealing(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``key, terms``: the spans of revealing words in each text with an entity."""
-    entity = F.concat_ws(":", "m.kind", F.when(F.col("m.kind") >= 2, _digits(F.col("m.value")))
-                         .otherwise(F.lower("m.value")))
-    near = (found.where(F.size("found") > 0).groupBy("key").agg(F.count(F.lit(1)).alias("rows"),
-                                                               F.any_value("found").alias("found"))
-            .select("key", "rows", F.explode("found").alias("m"))
-            .select("key", "rows", entity.alias("entity"), F.explode(F.concat(
-                _words(F.col("m.before"), F.col("m.start") - F.length("m.before"),
-                       F.length("m.before") == REACH, F.lit(True)),
-                _words(F.col("m.after"), F.col("m.stop"), F.lit(True), F.length("m.after") == REACH))).alias("w"))
-            .select("key", "rows", "entity", "w.word", "w.start", "w.stop"))
-    near = stored(near, "disclosure")
-    pairs = (near.select("key", "rows", "entity", "word").distinct().groupBy("entity", "word")
-             .agg(F.sum("rows").alias("both"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= LEAST_TEXTS))
-    entities = (near.select("key", "rows", "entity").distinct().groupBy("entity")
-                .agg(F.sum("rows").alias("with_entity")))
-    plain = F.translate(F.lower("text"), _SEPARATORS, " " * len(_SEPARATORS))
-    words = (docs.select(F.explode(F.array_distinct(F.split(plain, " "))).alias("word"))
+def _placed(pieces: DataFrame, *of: str) -> DataFrame:
+    """``pieces`` (columns ``of``, ``i``, ``piece``) with where each begins and ends in its text, in code points."""
+    running = Window.partitionBy(*of).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    return (pieces.withColumn("stop", F.sum(F.length("piece")).over(running).cast("int"))
+            .withColumn("start", F.col("stop") - F.length("piece")))
+
+
+def _marked(text: Column, kind: str) -> Column:
+    """``text`` with every match of a kind's pattern between two marks."""
+    return F.regexp_replace(F.translate(text, "\x01", "\x02"), PATTERNS[kind], "\x01$0\x01")
+
+
+def _entities(texts: DataFrame) -> DataFrame:
+    """``key, start, kind, stop, value`` of every match in ``texts (key, text)`` that passes its kind's test."""
+    pieces = texts.select("key", F.posexplode(F.array(*[F.split(_marked(F.col("text"), kind), "\x01") for kind in BASE]))
+                          .alias("kind", "parts")).select("key", "kind", F.posexplode("parts").alias("i", "piece"))
+    valid = F.coalesce(*[F.when(F.col("kind") == k, _valid(kind, F.col("piece"))) for k, kind in enumerate(BASE)])
+    return (_placed(pieces, "key", "kind").where("i % 2 = 1").where(valid)
+            .select("key", "start", "kind", "stop", F.col("piece").alias("value")))
+
+
+def _revealing(docs: DataFrame, texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """``key, start, kind, stop`` of the words that reveal an entity of their text.
+
+    Entities in the same texts are told by the same words, so they are judged once.
+    """
+    value = F.when(F.col("kind") >= 2, _digits(F.col("value"))).otherwise(F.lower("value"))
+    held = entities.select("key", "kind", value.alias("value")).distinct()
+    places = held.groupBy("kind", "value").agg(F.struct(
+        F.bit_xor(F.xxhash64("key", F.lit(1))), F.bit_xor(F.xxhash64("key", F.lit(2)))).alias("group"))
+    groups = held.join(places, ["kind", "value"]).select("key", "group").distinct()
+
+    letters = F.split("text", r"(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})")
+    words = stored(_placed(texts.select("key", "rows", F.posexplode(letters).alias("i", "piece")), "key", "rows")
+                   .where(F.col("piece").rlike(r"^\p{L}"))
+                   .select("key", "rows", F.lower("piece").alias("word"), "start", "stop"), "disclosure")
+    known = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
-    total = F.lit(float(max(2, found.count())))
-    surprise = F.greatest(-F.log(F.col("with_entity") / total), F.lit(1e-9))
-    share = 1 + F.log(F.least(F.col("both") / F.col("with_word"), F.lit(1.0))) / surprise
-    told = (pairs.join(entities, "entity").join(words, "word").withColumn("share", share)
-            .where(F.col("share") >= GENERALISE)
-            .select("entity", "word", F.when(F.col("share") >= REMOVE, KINDS.index("remove"))
-                    .otherwise(KINDS.index("general")).alias("kind")))
-    return (near.join(told, ["entity", "word"]).groupBy("key", "start", "stop").agg(F.max("kind").alias("kind"))
-            .groupBy("key").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("terms")))
+    both = (words.select("key", "rows", "word").distinct().join(groups, "key")
+            .groupBy("group", "word").agg(F.sum("rows").alias("both")))
+    left_open = -F.log2(F.col("both") / (F.greatest("with_word", "both") + ASSUMED))
+    told = (both.join(known, "word").withColumn("bits", left_open).where(F.col("bits") <= GENERALISE)
+            .join(groups, "group").groupBy("key", "word").agg(F.min("bits").alias("bits")))
+    kind = F.when(F.col("bits") <= REMOVE, KINDS.index("remove")).otherwise(KINDS.index("general"))
+    revealing = words.join(told, ["key", "word"]).select("key", "start", kind.alias("kind"), "stop")
+    return _outside(revealing, entities)
+
+
+def _outside(terms: DataFrame, entities: DataFrame) -> DataFrame:
+    """``terms`` that don't begin inside an entity of their text."""
+    before = Window.partitionBy("key").orderBy("start", F.col("kind")).rowsBetween(Window.unboundedPreceding, 0)
+    both = terms.unionByName(entities.select("key", "start", "kind", "stop"))
+    return (both.withColumn("taken", F.max(F.when(F.col("kind") < len(BASE), F.col("stop"))).over(before))
+            .where((F.col("kind") >= len(BASE)) & (F.coalesce("taken", F.lit(0)) <= F.col("start"))).drop("taken"))
 
 
 def _joined(spans: Column) -> Column:
@@ -125,21 +119,24 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``; ``n_email``, ``n_ip``, ``n_card`` and ``n_phone``; ``base_sha256``, the digest of
     their spans; ``spans``, these and the revealing words as ``kind:start:end`` in code points, by
-    start, joined with commas; and ``found``, the same as an array for ``sanitised``. Revealing
-    words need a document count of at least three texts with the entity. A null text counts
-    as empty; repeated rows each have a row and count as documents; other columns are ignored.
+    start, joined with commas; and ``found``, the same as an array for ``sanitised``. Every word of a
+    text with an entity is judged, however far from it. A null text counts as empty; repeated rows each
+    have a row and count as documents; a long text takes time in proportion to its length; other
+    columns are ignored; no rows give no rows.
     """
-    text = F.coalesce("text", F.lit(""))
-    none = F.array().cast(_FOUND)
-    found = stored(docs.select("doc_id", F.xxhash64("text").alias("key"), F.concat(
-        *[F.coalesce(_matches(text, kind), none) for kind in BASE]).alias("found")), "disclosure")
-    base = F.transform("found", lambda m: F.struct(m["start"], m["kind"], m["stop"])).cast(_SPANS)
+    marked = F.greatest(*[F.contains(_marked(F.col("text"), kind), F.lit("\x01")) for kind in BASE])
+    texts = stored(docs.select("text").where(marked).groupBy(F.xxhash64("text").alias("key"))
+                   .agg(F.count(F.lit(1)).alias("rows"), F.any_value("text").alias("text")), "disclosure")
+    entities = stored(_entities(texts), "disclosure")
+    spans = (entities.select("key", "start", "kind", "stop").unionByName(_revealing(docs, texts, entities))
+             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "stop"))).alias("found")))
+    found = F.coalesce("found", F.array()).cast(_SPANS)
+    base = F.filter("found", lambda s: s["kind"] < len(BASE))
     counts = [F.expr(f"cast(size(filter(found, m -> m.kind = {k})) as long)").alias(f"n_{kind}")
               for k, kind in enumerate(BASE)]
-    return (found.join(_revealing(docs, found), "key", "left")
-            .withColumn("all", F.concat(base, F.coalesce("terms", F.array()).cast(_SPANS)))
+    return (docs.select("doc_id", F.xxhash64("text").alias("key")).join(spans, "key", "left").withColumn("found", found)
             .select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"),
-                    _joined(F.col("all")).alias("spans"), F.array_sort("all").alias("found")))
+                    _joined(F.col("found")).alias("spans"), "found"))
 
 
 def sanitised(text: Column, found: Column) -> Column:
