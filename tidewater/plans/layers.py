@@ -66,6 +66,21 @@ def lookup_join(tx_with_arrival: DataFrame, versions: DataFrame) -> DataFrame:
         "segment", "home_city", "credit_limit")
 
 
+def with_attempts(tx_with_arrival: DataFrame, changes: DataFrame, interval_micros: int = RETRY_INTERVAL_MICROS,
+                  max_retries: int = MAX_RETRIES) -> DataFrame:
+    """Transactions with ``attempts``: the number of the first attempt that finds the account, or of all if none does.
+
+    Attempt i runs at message time + i x interval and finds the account if it had a version by then.
+    """
+    first = changes.groupBy("account_id").agg(F.min("updated_at").alias("__first"))
+    gap = F.unix_micros("__first") - F.unix_micros("timestamp")
+    needed = F.when(gap <= 0, F.lit(0)).otherwise(F.ceil(gap / F.lit(interval_micros)))
+    return (tx_with_arrival.join(first, "account_id", "left")
+            .withColumn("attempts", F.when(F.col("__first").isNull(), F.lit(max_retries + 1))
+                        .when(needed > max_retries, F.lit(max_retries + 1))
+                        .otherwise(needed).cast("int")).drop("__first"))
+
+
 def retry_join(tx_with_arrival: DataFrame, changes: DataFrame, versions: DataFrame,
                interval_micros: int = RETRY_INTERVAL_MICROS,
                max_retries: int = MAX_RETRIES) -> DataFrame:
@@ -76,14 +91,8 @@ def retry_join(tx_with_arrival: DataFrame, changes: DataFrame, versions: DataFra
     is computed from that time directly; the version matched is the one in
     force at that attempt.
     """
-    first = changes.groupBy("account_id").agg(F.min("updated_at").alias("__first"))
     t = F.unix_micros("timestamp")
-    gap = F.unix_micros("__first") - t
-    needed = F.when(gap <= 0, F.lit(0)).otherwise(F.ceil(gap / F.lit(interval_micros)))
-    staged = (tx_with_arrival.join(first, "account_id", "left")
-              .withColumn("attempts", F.when(F.col("__first").isNull(), F.lit(max_retries + 1))
-                          .when(needed > max_retries, F.lit(max_retries + 1))
-                          .otherwise(needed).cast("int")))
+    staged = with_attempts(tx_with_arrival, changes, interval_micros, max_retries)
     probe = F.timestamp_micros(t + F.col("attempts").cast("bigint") * F.lit(interval_micros))
     joinable = staged.where(F.col("attempts") <= max_retries)
     matched = asof_lookup(joinable, versions, "account_id", probe, "updated_at", how="inner")
@@ -287,6 +296,23 @@ SELECT date_trunc('hour', transaction_time) AS log_ts, segment, count(*) AS txn_
 FROM r WHERE status = 'joined' GROUP BY 1, 2
 """
 
+RETRY_PENDING_SNAPSHOT_SQL = _RETRY_CTE + """
+SELECT time_bucket(INTERVAL 10 MINUTE, d."timestamp", TIMESTAMPTZ '1970-01-01 00:00:00+00') + k * INTERVAL 10 MINUTE AS snapshot_time,
+       r.topic, r."partition", r."offset", r.account_id, r.amount, r.transaction_time,
+       k::INTEGER AS attempts, d."timestamp" + k * INTERVAL 10 MINUTE AS next_attempt_at
+FROM r JOIN d USING (topic, "partition", "offset"), range(1, 6) AS rounds(k) WHERE k <= r.attempts
+"""
+
+DEAD_LETTER_REPAIR_SQL = _RETRY_CTE + """,
+first_version AS (SELECT DISTINCT ON (account_id) * FROM v ORDER BY account_id, updated_at)
+SELECT r.topic, r."partition", r."offset", r.account_id, r.amount, r.transaction_time,
+       CASE WHEN f.account_id IS NULL THEN 'unmatched' ELSE 'repaired' END AS status,
+       CASE WHEN v.account_id IS NULL THEN f.segment ELSE v.segment END AS segment,
+       coalesce(v.home_city, f.home_city) AS home_city, coalesce(v.updated_at, f.updated_at) AS version_at
+FROM r ASOF LEFT JOIN v ON r.account_id = v.account_id AND r.transaction_time >= v.updated_at
+LEFT JOIN first_version f ON r.account_id = f.account_id WHERE r.status = 'dead_letter'
+"""
+
 _BATCH_CTE = spend._DECODED_CTE + _VERSIONS_CTE + """,
 fv AS (SELECT * FROM (SELECT v.*, row_number() OVER (PARTITION BY account_id ORDER BY updated_at) AS k FROM v) WHERE k = 1),
 e AS (SELECT d.transaction_time, d.amount, coalesce(v.account_id, fv.account_id) AS acct,

@@ -26,6 +26,8 @@ default), so its size follows the arrival rate, not the history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,13 +163,18 @@ def retry_results(spark: SparkSession, out_dir: str) -> DataFrame:
     return joined if dead is None else joined.unionByName(dead.select(*RESULT_COLUMNS))
 
 
-def start_retry_loop(messages: DataFrame, changes: DataFrame, out_dir: str, checkpoint: str,
-                     available_now: bool = True, speed_path: str | None = None) -> StreamingQuery:
-    """Run the retry loop (and optionally the speed table) on a stream of topic messages."""
+def start_retry_loop(messages: DataFrame, changes: DataFrame | Callable[[], DataFrame], out_dir: str,
+                     checkpoint: str, available_now: bool = True, speed_path: str | None = None) -> StreamingQuery:
+    """Run the retry loop (and optionally the speed table) on a stream of topic messages.
+
+    ``changes`` is the account log, or a function that is called for every batch and
+    returns the log as it is then, so that versions added while the loop runs are seen.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         tx = decoded(batch, keep=["timestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            process_retry_batch(tx, batch_id * BATCH_STEP, changes, out_dir, speed_path=speed_path)
+            log = changes() if callable(changes) else changes
+            process_retry_batch(tx, batch_id * BATCH_STEP, log, out_dir, speed_path=speed_path)
         finally:
             tx.unpersist()
 
