@@ -77,17 +77,18 @@ def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
         F.lit(x).alias("x"), F.lit(y).alias("y"), "correlation")
 
 
-def crosstab(df: DataFrame, row: str, col: str, values: list[str] | None = None) -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str, always: list[str] | None = None) -> DataFrame:
     """Contingency table: one row per ``row`` value (as text), one count column per ``col`` value.
 
-    NULLs render as the text ``null`` on both axes; absent pairs count 0.
+    Values are compared exactly and columns are in their order, so two may differ in case
+    only. Those in ``always`` have a column even if absent. NULLs render as the text
+    ``null`` on both axes; absent pairs count 0.
     """
-    label = F.coalesce(F.col(row).cast("string"), F.lit("null")).alias(f"{row}_{col}")
-    pivot_key = F.coalesce(F.col(col).cast("string"), F.lit("null")).alias("__pivot")
-    counted = df.select(label, pivot_key).groupBy(f"{row}_{col}")
-    table = (counted.pivot("__pivot", values) if values else counted.pivot("__pivot")).count()
-    count_cols = [c for c in table.columns if c != f"{row}_{col}"]
-    return table.na.fill(0, count_cols)
+    label, key = (F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in (row, col))
+    pairs = df.select(label.alias("label"), key.alias("key"))
+    values = sorted({r["key"] for r in pairs.select("key").distinct().collect()} | set(always or []))
+    counts = [F.count_if(F.col("key") == F.lit(v)).alias(f"n{i}") for i, v in enumerate(values)]
+    return pairs.groupBy("label").agg(F.count(F.lit(1)), *counts).drop("count(1)").toDF(f"{row}_{col}", *values)
 
 
 def frequent_items(df: DataFrame, column: str, support: float) -> DataFrame:

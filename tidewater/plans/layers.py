@@ -172,7 +172,8 @@ def write_hour_partitions(rows: DataFrame, path: str) -> None:
 
 
 def read_hour_partitions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LAYER_COLUMNS)
+    from tidewater.streaming.upsert import read_or_empty
+    return read_or_empty(spark, path, "log_ts timestamp, segment string, txn_count long, amount long")
 
 
 # ------------------------------------------------------------------ jobs
@@ -194,7 +195,7 @@ def lookup_join_transactions_job(spark: SparkSession, tables_dir: str,
     out_dir = out_dir or job_dir(spark, "lookup_join_transactions")
     looked = lookup_join(tx, versions)
     looked.write.mode("errorifexists").partitionBy("route").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
+    back = spark.read.schema(looked.schema).parquet(out_dir)
     return back.select(*looked.columns)
 
 

@@ -82,12 +82,7 @@ def correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crosstab_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age by marital status; the coded statuses are always columns (0 when absent)."""
-    table = stats.crosstab(bank_calls(spark, tables_dir), "age", "marital")
-    for value in MARITAL_VALUES:
-        if value not in table.columns:
-            table = table.withColumn(value, F.lit(0).cast("bigint"))
-    counts = sorted(c for c in table.columns if c != "age_marital")
-    return table.select("age_marital", *counts)
+    return stats.crosstab(bank_calls(spark, tables_dir), "age", "marital", always=MARITAL_VALUES)
 
 
 def frequent_items_job(spark: SparkSession, tables_dir: str, support: float = 0.3) -> DataFrame:

@@ -167,10 +167,10 @@ def decode_transactions_job(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or job_dir(spark, "decode_transactions")
     msgs = with_payload(messages(spark, tables_dir))
     status = F.when(F.col("tx").isNotNull(), F.lit("decoded")).otherwise(F.lit("quarantined"))
-    (msgs.select("topic", "partition", "offset", "key", "value", "timestamp",
-                 "tx.account_id", "tx.amount", "tx.transaction_time", status.alias("status"))
-     .write.mode("errorifexists").partitionBy("status").parquet(out_dir))
-    return spark.read.parquet(f"{out_dir}/status=decoded").select(
+    rows = msgs.select("topic", "partition", "offset", "key", "value", "timestamp",
+                       "tx.account_id", "tx.amount", "tx.transaction_time", status.alias("status"))
+    rows.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir).where(F.col("status") == "decoded").select(
         "topic", "partition", "offset", "account_id", "amount", "transaction_time")
 
 

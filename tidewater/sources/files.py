@@ -90,12 +90,13 @@ def scan_csv_schema(spark: SparkSession, path: str, schema: T.StructType,
     """CSV bound to a declared schema by column position.
 
     The header line (when present) is skipped and its names are ignored, so
-    files whose producers name columns differently still load.
+    files whose producers name columns differently still load. A field without text is
+    NULL, as is ``\\N``; quotes with nothing in between are an empty text.
     """
     return (spark.read.schema(schema)
             .option("sep", sep).option("header", header)
             .option("enforceSchema", True)
-            .option("mode", "FAILFAST")
+            .option("mode", "FAILFAST").option("nullValue", "\\N")
             .csv(path))
 
 

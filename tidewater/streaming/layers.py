@@ -40,7 +40,7 @@ from tidewater.plans.layers import (LAYER_COLUMNS, MAX_RETRIES, RETRY_INTERVAL_M
                                     layer_aggregate, lookup_join)
 from tidewater.session import job_dir
 from tidewater.sources.tables import read_table, read_table_stream
-from tidewater.streaming.upsert import add_measures, read_if_exists, upsert_partitions
+from tidewater.streaming.upsert import add_measures, read_if_exists, read_or_empty, upsert_partitions
 
 TX_COLUMNS = ["topic", "partition", "offset", "account_id", "amount", "transaction_time", "timestamp"]
 RESULT_COLUMNS = ["topic", "partition", "offset", "account_id", "amount", "transaction_time",
@@ -85,7 +85,7 @@ def process_speed_batch(joined: DataFrame, batch_id: int, table_path: str) -> No
 
 
 def read_speed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*LAYER_COLUMNS)
+    return read_or_empty(spark, table_path, "log_ts timestamp, segment string, txn_count long, amount long")
 
 
 def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, out_dir: str,

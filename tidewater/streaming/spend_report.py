@@ -31,7 +31,7 @@ from tidewater.functions.messages import COORDINATES, one_per_coordinate, with_p
 from tidewater.functions.timecols import utc_date, utc_hour
 from tidewater.session import job_dir
 from tidewater.sources.tables import read_table_stream
-from tidewater.streaming.upsert import add_measures, upsert_partitions
+from tidewater.streaming.upsert import add_measures, read_or_empty, upsert_partitions
 
 REPORT_KEYS = ["account_id", "log_ts"]
 
@@ -85,7 +85,7 @@ def start_spend_report(messages: DataFrame, table_path: str, quarantine_path: st
 
 
 def read_report(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("account_id", "log_ts", "amount")
+    return read_or_empty(spark, table_path, "account_id long, log_ts timestamp, amount long")
 
 
 def spend_report_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -34,6 +34,13 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` of the table at ``path``; no rows if no batch has written it yet."""
+    table = read_if_exists(spark, path)
+    empty = spark.createDataFrame([], schema)
+    return empty if table is None else table.select(*empty.columns)
+
+
 def replace_rows(keys: list[str]) -> Combine:
     """Batch rows replace stored rows with the same key (NULL keys compare equal)."""
     def combine(current: DataFrame, updates: DataFrame) -> DataFrame:
