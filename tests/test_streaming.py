@@ -152,7 +152,8 @@ def test_retry_loop_matches_relational_policy(spark, scratch):
 
 
 def test_windowed_averages_close_and_drop_late_rows(spark, scratch):
-    from tidewater.streaming.windows import start_windowed_average
+    from tidewater.functions.timecols import MICROS_PER_HOUR as HOUR
+    from tidewater.streaming.windows import read_windows, start_windowed_average
     src = f"{scratch}/src"
     # one message per file and micro-batch: 10 at 00:10, 1 at 09:00, 1 at 09:30, a late 5 at 00:20,
     # then a message two days later that moves the watermark past every earlier window
@@ -163,15 +164,15 @@ def test_windowed_averages_close_and_drop_late_rows(spark, scratch):
         spark.createDataFrame(row, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{src}/m{i}")
     stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", True).parquet(src))
-    q = start_windowed_average(stream, f"{scratch}/tumbling", f"{scratch}/ck1", "1 hour")
+    q = start_windowed_average(stream, f"{scratch}/tumbling", f"{scratch}/ck1")
     q.awaitTermination()
     got = {r.log_ts.astimezone(UTC).replace(tzinfo=None) if r.log_ts.tzinfo else r.log_ts: r.amount
-           for r in spark.read.parquet(f"{scratch}/tumbling").collect()}
+           for r in read_windows(spark, f"{scratch}/tumbling").collect()}
     assert got == {dt.datetime(2024, 3, 1, 0): 10, dt.datetime(2024, 3, 1, 9): 1}
-    q = start_windowed_average(stream, f"{scratch}/sliding", f"{scratch}/ck2", "5 hours", "1 hour")
+    q = start_windowed_average(stream, f"{scratch}/sliding", f"{scratch}/ck2", 5 * HOUR, HOUR)
     q.awaitTermination()
     sliding = {r.log_ts.astimezone(UTC).replace(tzinfo=None) if r.log_ts.tzinfo else r.log_ts: r.amount
-               for r in spark.read.parquet(f"{scratch}/sliding").collect()}
+               for r in read_windows(spark, f"{scratch}/sliding", 5 * HOUR).collect()}
     assert sliding[dt.datetime(2024, 3, 1, 0)] == 10 and sliding[dt.datetime(2024, 3, 1, 5)] == 1
     assert len(sliding) == 10
 

@@ -33,42 +33,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.messages import COORDINATES, decoded
+from tidewater.functions.messages import decoded
 from tidewater.functions.timecols import utc_date
 from tidewater.operators.asof import asof_lookup
 from tidewater.plans.layers import (LAYER_COLUMNS, MAX_RETRIES, RETRY_INTERVAL_MICROS, account_versions,
                                     layer_aggregate, lookup_join)
 from tidewater.session import job_dir
 from tidewater.sources.tables import read_table, read_table_stream
+from tidewater.streaming.batches import NEVER, batch_before, write_batch, write_clock
+from tidewater.streaming.offsets import each_once, seen_offsets
 from tidewater.streaming.upsert import add_measures, read_if_exists, read_or_empty, upsert_partitions
 
 TX_COLUMNS = ["topic", "partition", "offset", "account_id", "amount", "transaction_time", "timestamp"]
 RESULT_COLUMNS = ["topic", "partition", "offset", "account_id", "amount", "transaction_time",
                   "status", "attempts", "segment"]
 SPEED_KEYS = ["log_ts", "segment"]
-NEVER = 2 ** 62
 # Stream batches are numbered in steps, so drains between them have ids of their own.
 BATCH_STEP = 1 << 20
 
 
-def _batch_before(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[int, int] | None:
-    """Id and clock of the last finished batch before ``batch_id``; every batch writes its clock last."""
-    clocks = read_if_exists(spark, f"{out_dir}/clock")
-    if clocks is None:
-        return None
-    last = clocks.where(F.col("batch") < batch_id).orderBy(F.desc("batch")).first()
-    return None if last is None else (last["batch"], last["now"])
-
-
-def _write(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
-
-
 def process_lookup_batch(tx: DataFrame, batch_id: int, versions: DataFrame, out_dir: str) -> None:
     """Route one batch of transactions (with arrival ``timestamp``) to joined and retry outputs."""
     looked = lookup_join(tx, versions)
-    _write(looked.where(F.col("route") == "joined"), out_dir, "joined", batch_id)
-    _write(looked.where(F.col("route") == "retry"), out_dir, "retry", batch_id)
+    write_batch(looked.where(F.col("route") == "joined"), out_dir, "joined", batch_id)
+    write_batch(looked.where(F.col("route") == "retry"), out_dir, "retry", batch_id)
 
 
 def process_speed_batch(joined: DataFrame, batch_id: int, table_path: str) -> None:
@@ -98,7 +86,7 @@ def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, ou
     speed table. ``clock_micros`` overrides the stream clock for this batch only.
     """
     spark = new_tx.sparkSession
-    before = _batch_before(spark, out_dir, batch_id)
+    before = batch_before(spark, out_dir, batch_id)
     pending = None if before is None else spark.read.parquet(f"{out_dir}/pending/batch={before[0]}")
     batch_max = new_tx.select(F.max(F.unix_micros("timestamp"))).first()[0]
     seen = max(v for v in (before and before[1], batch_max, -NEVER) if v is not None)
@@ -120,7 +108,7 @@ def process_retry_batch(new_tx: DataFrame, batch_id: int, changes: DataFrame, ou
         _settle(staged, batch_id, changes, out_dir, interval_micros, max_retries, speed_path)
     finally:
         staged.unpersist()
-    _write(spark.createDataFrame([(seen,)], "now long"), out_dir, "clock", batch_id)
+    write_clock(spark, seen, out_dir, batch_id)
 
 
 def _settle(staged: DataFrame, batch_id: int, changes: DataFrame, out_dir: str,
@@ -132,18 +120,18 @@ def _settle(staged: DataFrame, batch_id: int, changes: DataFrame, out_dir: str,
     probe = F.timestamp_micros(t + F.col("__needed") * F.lit(interval_micros))
     matched = asof_lookup(staged.where(succeeds), account_versions(changes), "account_id", probe,
                           "updated_at", how="inner")
-    _write(matched.select(*TX_COLUMNS[:-1], F.lit("joined").alias("status"),
-                          F.col("__needed").cast("int").alias("attempts"), "segment"),
-           out_dir, "joined", batch_id)
+    write_batch(matched.select(*TX_COLUMNS[:-1], F.lit("joined").alias("status"),
+                               F.col("__needed").cast("int").alias("attempts"), "segment"),
+                out_dir, "joined", batch_id)
     if speed_path:
         process_speed_batch(spark.read.parquet(f"{out_dir}/joined/batch={batch_id}"), batch_id, speed_path)
     dead = staged.where(~succeeds & (F.col("__due") >= max_retries))
-    _write(dead.select(*TX_COLUMNS[:-1], F.lit("dead_letter").alias("status"),
-                       F.lit(max_retries + 1).alias("attempts"), F.lit(None).cast("string").alias("segment")),
-           out_dir, "dead_letter", batch_id)
+    write_batch(dead.select(*TX_COLUMNS[:-1], F.lit("dead_letter").alias("status"),
+                            F.lit(max_retries + 1).alias("attempts"), F.lit(None).cast("string").alias("segment")),
+                out_dir, "dead_letter", batch_id)
     waiting = staged.where(~succeeds & (F.col("__due") < max_retries))
-    _write(waiting.select(*TX_COLUMNS, (F.col("__due") + 1).cast("int").alias("next_attempt")),
-           out_dir, "pending", batch_id)
+    write_batch(waiting.select(*TX_COLUMNS, (F.col("__due") + 1).cast("int").alias("next_attempt")),
+                out_dir, "pending", batch_id)
 
 
 def drain(spark: SparkSession, changes: DataFrame, out_dir: str, batch_id: int,
@@ -178,10 +166,8 @@ def start_retry_loop(messages: DataFrame, changes: DataFrame | Callable[[], Data
         finally:
             tx.unpersist()
 
-    # Copies of a message can arrive in different micro-batches; the state store
-    # keeps every coordinate seen, so each message enters the loop once.
-    once = messages.dropDuplicates(COORDINATES)
-    writer = once.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = (messages.writeStream.foreachBatch(each_once(run, seen_offsets(checkpoint)))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

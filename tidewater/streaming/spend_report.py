@@ -31,6 +31,7 @@ from tidewater.functions.messages import COORDINATES, one_per_coordinate, with_p
 from tidewater.functions.timecols import utc_date, utc_hour
 from tidewater.session import job_dir
 from tidewater.sources.tables import read_table_stream
+from tidewater.streaming.offsets import each_once, seen_offsets
 from tidewater.streaming.upsert import add_measures, read_or_empty, upsert_partitions
 
 REPORT_KEYS = ["account_id", "log_ts"]
@@ -40,12 +41,11 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
                   unique: bool = False) -> None:
     """One micro-batch of decoded-or-not messages (column ``tx``) into quarantine and report.
 
-    With ``unique`` the caller guarantees one row per coordinate (the stream
-    has dropped copies), and the batch is not shuffled again to drop them.
-    The batch is used by several writes, so it is persisted (memory, then
-    disk) for the duration of the call instead of being re-read and re-decoded.
+    With ``unique`` the caller guarantees one row per coordinate and has persisted
+    the batch. Otherwise copies are dropped here and the batch, which several
+    writes use, is persisted (memory, then disk) for the duration of the call.
     """
-    msgs = (batch if unique else one_per_coordinate(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    msgs = batch if unique else one_per_coordinate(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = msgs.where(F.col("tx").isNull()).select(*COORDINATES, "key", "value", "timestamp")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
@@ -58,27 +58,25 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
         upsert_partitions(sums, table_path, REPORT_KEYS, ["day"],
                           combine=add_measures(REPORT_KEYS, ["amount"], batch_id))
     finally:
-        msgs.unpersist()
+        if not unique:
+            msgs.unpersist()
 
 
 def start_spend_report(messages: DataFrame, table_path: str, quarantine_path: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the report on a streaming DataFrame of topic messages.
 
-    Copies of a message may arrive in different micro-batches, so the stream
-    drops repeated coordinates before the batches are processed. This is
-    exact: the state store keeps every coordinate seen, keyed and spread over
-    the state partitions and spilled to local disk by RocksDB, so its size
-    follows the number of distinct messages. (A bounded form, deduplicating
-    within an arrival-time watermark, would need a second watermark next to
-    the one on ``transaction_time``, which a streaming query cannot declare.)
+    Copies of a message may arrive in different micro-batches. The offsets taken so
+    far are kept as ranges beside the checkpoint, so each message counts once.
     """
-    once = messages.dropDuplicates(COORDINATES)
-    watermarked = (with_payload(once)
+    watermarked = (with_payload(messages)
                    .withColumn("transaction_time", F.col("tx.transaction_time"))
                    .withWatermark("transaction_time", "5 seconds"))
-    writer = (watermarked.writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, table_path, quarantine_path, unique=True))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        process_batch(batch, batch_id, table_path, quarantine_path, unique=True)
+
+    writer = (watermarked.writeStream.foreachBatch(each_once(run, seen_offsets(checkpoint)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
