@@ -24,12 +24,15 @@ def _fields(value: Column) -> Column:
     return F.split(value, "\t", -1)
 
 
+def field_columns(value: Column) -> dict[str, Column]:
+    """The eleven fields by name, as text; missing fields NULL, only ``status`` trimmed of white space."""
+    parts = _fields(value)
+    cols = {n: F.get(parts, i) for i, n in enumerate(FIELD_NAMES)}
+    return cols | {"status": F.regexp_replace(cols["status"], r"^\s+|\s+$", "")}
+
+
 def parse_fields(lines: DataFrame) -> DataFrame:
-    """Eleven named text columns; missing fields NULL, only ``status`` trimmed of white space."""
-    parts = _fields(F.col("value"))
-    cols = [F.get(parts, i).alias(n) for i, n in enumerate(FIELD_NAMES[:-1])]
-    status = F.regexp_replace(F.get(parts, len(FIELD_NAMES) - 1), r"^\s+|\s+$", "")
-    return lines.select(*cols, status.alias("status"))
+    return lines.select(*[c.alias(n) for n, c in field_columns(F.col("value")).items()])
 
 
 def classify(lines: DataFrame) -> DataFrame:
