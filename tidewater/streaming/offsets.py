@@ -32,9 +32,9 @@ def _block(offset: str):
 def _runs(messages: DataFrame) -> DataFrame:
     """The messages' offsets as gapless runs, each within one block."""
     in_block = Window.partitionBy(*SOURCE, "block").orderBy("offset")
-    return (messages.where(F.col("offset").isNotNull()).select(*SOURCE, "offset").distinct()
+    return (messages.where(F.col("offset").isNotNull()).select(*SOURCE, "offset")
             .withColumn("block", _block("offset"))
-            .withColumn("run", F.col("offset") - F.row_number().over(in_block))
+            .withColumn("run", F.col("offset") - F.dense_rank().over(in_block))
             .groupBy(*SOURCE, "block", "run").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
             .select(*SOURCE, "low", "high"))
 
