@@ -99,3 +99,17 @@ def test_live_windows_equal_the_replay(spark, data_root):
     tables = f"{data_root}/sf0.001"
     live, replay = windows.tumbling_avg_spend_stream_job(spark, tables), spend.tumbling_avg_spend_job(spark, tables)
     assert live.count() == replay.count() > 0 and live.exceptAll(replay).count() == 0
+
+
+def test_scattered_offsets_are_not_compared_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(offsets, "BLOCK", 16)
+    taken = {n for n in range(200) if n % 3 == 0 or 60 <= n < 130}
+    runs = [("transactions", p, n, n) for n in sorted(taken) for p in (0, None)]
+    ranges = offsets.merge_ranges(spark.createDataFrame(runs, "topic string, partition int, low long, high long"))
+    assert [(r.low, r.high) for r in ranges.where("partition = 0 AND high > low").collect()] == [(60, 129)]
+    batch = messages_of(range(40, 220)) + messages_of(range(90, 150), None) + messages_of([5, None, None], 1)
+    new = offsets.unseen(spark.createDataFrame(batch, MESSAGE_SCHEMA), ranges)
+    got = sorted(((r.partition, r.offset) for r in new.collect()), key=str)
+    assert got == sorted([(0, n) for n in range(40, 220) if n not in taken]
+                         + [(None, n) for n in range(90, 150) if n not in taken] + [(1, 5), (1, None)], key=str)
+    assert "LeftAnti" not in new._jdf.queryExecution().executedPlan().toString()

@@ -5,8 +5,9 @@ ranges of offsets for each topic and partition. Offsets are handed out without g
 ranges grow together: a partition read to its end is one range, however long it is.
 
 A micro-batch is compared with the ranges block by block (``BLOCK`` offsets), so neither a busy
-partition nor one with many gaps falls to a single task. Rows without an offset are
-told apart within a micro-batch only.
+partition nor one with many gaps falls to a single task. Messages and ranges of a block are sorted
+together and passed once, so the work follows their number also where a batch takes only scattered
+offsets. Rows without an offset are told apart within a micro-batch only.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -39,14 +40,29 @@ def _runs(messages: DataFrame) -> DataFrame:
             .select(*SOURCE, "low", "high"))
 
 
-def merge_ranges(ranges: DataFrame) -> DataFrame:
-    """Ranges that touch or overlap, joined into one."""
-    order = Window.partitionBy(*SOURCE).orderBy("low", "high")
+def _joined(ranges: DataFrame, within: Column) -> DataFrame:
+    """Ranges that touch or overlap, joined into one where they have the same value of ``within``."""
+    order = Window.partitionBy(*SOURCE, "within").orderBy("low", "high")
     reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce(F.col("low") > reached + 1, F.lit(True)).cast("int")
-    return (ranges.withColumn("starts", starts)
+    return (ranges.withColumn("within", within).withColumn("starts", starts)
             .withColumn("group", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*SOURCE, "group").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("group"))
+            .groupBy(*SOURCE, "within", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+            .drop("within", "group"))
+
+
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges without common offsets; those that touch are joined into one.
+
+    They are joined within each block first. Only ranges that reach an edge of their block can
+    go on in the next one, so few are left to be joined for a whole partition of the topic.
+    """
+    second, last = (_block("low") + 1) * F.lit(BLOCK), _block("high") * F.lit(BLOCK)
+    pieces = F.array(*[F.struct(low.alias("low"), high.alias("high")) for low, high in (
+        (F.col("low"), F.least("high", second - 1)), (second, last - 1), (F.greatest(second, last), F.col("high")))])
+    cut = ranges.select(*SOURCE, F.inline(F.filter(pieces, lambda p: p["low"] <= p["high"])))
+    at_edge = (F.pmod("low", F.lit(BLOCK)) == 0) | (F.pmod(F.col("high") + 1, F.lit(BLOCK)) == 0)
+    return _joined(_joined(cut, _block("low")), F.when(~at_edge, _block("low")))
 
 
 def last_taken(spark: SparkSession, seen_path: str, before: int | None = None) -> int | None:
@@ -62,14 +78,20 @@ def unseen(messages: DataFrame, ranges: DataFrame | None) -> DataFrame:
     new = one_per_coordinate(messages)
     if ranges is None:
         return new
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in SOURCE]
-    first = F.col("new.block") * F.lit(BLOCK)
-    blocks = messages.select(*SOURCE, _block("offset").alias("block")).distinct()
-    overlaps = [F.col("old.low") < first + F.lit(BLOCK), F.col("old.high") >= first]
-    known = blocks.alias("new").join(ranges.alias("old"), [*same, *overlaps]).select("new.*", "low", "high")
-    taken = [F.col("new.block") == F.col("old.block"), F.col("new.offset").between(F.col("old.low"), F.col("old.high"))]
-    return (new.withColumn("block", _block("offset")).alias("new")
-            .join(known.alias("old"), [*same, *taken], "left_anti").drop("block"))
+    first, last = _block("low"), _block("high")
+    batch = (messages.groupBy(*[F.col(c).alias(f"new_{c}") for c in SOURCE])
+             .agg(F.min(_block("offset")).alias("from"), F.max(_block("offset")).alias("to")))
+    same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in SOURCE]
+    known = (ranges.join(F.broadcast(batch), [*same, first <= F.col("to"), last >= F.col("from")])
+             .select(*SOURCE, "low", "high",
+                     F.explode(F.sequence(F.greatest(first, "from"), F.least(last, "to"))).alias("block")))
+    # A range stands before the message at its first offset. Rows without an offset are spread by their content.
+    rows = new.withColumn("block", F.coalesce(_block("offset"), F.xxhash64(*new.columns))).withColumn("at", F.col("offset"))
+    rows = rows.unionByName(known.withColumnRenamed("low", "at"), allowMissingColumns=True)
+    so_far = (Window.partitionBy(*SOURCE, "block").orderBy("at", F.col("high").desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    taken = F.coalesce(F.max("high").over(so_far) >= F.col("at"), F.lit(False))
+    return rows.withColumn("taken", taken).where(F.col("high").isNull() & ~F.col("taken")).select(*new.columns)
 
 
 def each_once(process: Callable[[DataFrame, int], None], seen_path: str) -> Callable[[DataFrame, int], None]:
@@ -90,7 +112,7 @@ def each_once(process: Callable[[DataFrame, int], None], seen_path: str) -> Call
             process(fresh, batch_id)
             runs = _runs(fresh)
             merged = merge_ranges(runs if ranges is None else runs.unionByName(ranges))
-            merged.coalesce(1).write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
+            merged.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
         finally:
             fresh.unpersist()
     return run
