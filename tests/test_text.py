@@ -93,6 +93,13 @@ def test_term_frequencies(spark):
     assert got == {0: {"it": 2, "is": 2, "what": 1}, 1: {"what": 1, "is": 1, "it": 1}}
 
 
+def test_term_frequencies_use_more_tasks_for_more_text(spark, monkeypatch):
+    monkeypatch.setattr(text, "TEXT_BYTES", 100)
+    counted = text.document_term_frequencies(docs(spark, [(n, "it is " * 10) for n in range(50)]))
+    assert counted.rdd.getNumPartitions() == 30
+    assert all(r.terms == {"it": 10, "is": 10} for r in counted.collect())
+
+
 def test_marker_positions():
     import numpy as np
     gaps = marker_gaps(600, np.random.default_rng(1))

@@ -8,6 +8,8 @@ are processed, never prefixes.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from tidewater.session import job_dir
 from tidewater.sources.files import tab_lines
 from tidewater.sources.tables import read_table
 
+# Text that one task counts by document, in bytes.
+TEXT_BYTES = 16 * 1024 * 1024
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -63,9 +68,12 @@ def document_term_frequencies(docs: DataFrame) -> DataFrame:
     """Per document, a map token -> occurrences.
 
     Documents are shuffled once by ``doc_id``; both aggregations then run in
-    place, since that partitioning satisfies them.
+    place, since that partitioning satisfies them. The number of partitions
+    follows the length of all texts, so a task's tables of words stay small.
     """
-    counted = (doc_tokens(docs.repartition("doc_id"))
+    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(length / TEXT_BYTES))
+    counted = (doc_tokens(docs.repartition(n_parts, "doc_id"))
                .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf")))
     return counted.groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "tf"))).alias("terms"))
