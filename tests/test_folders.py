@@ -53,3 +53,11 @@ def test_every_line_of_every_file_is_loaded_or_rejected(spark, scratch):
     assert ("b.log", line(n=10) + "\r") in rejected and ("a.log", "") in rejected
     assert {r.status for r in stored.where("file = 'a.log' AND outcome = 'loaded'").collect()} == {"200"}
     assert spark.sql(r"SELECT good_traffic_line('a\tb'), good_traffic_line(NULL)").first()[:] == (False, False)
+
+
+def test_small_files_share_tasks(spark, scratch):
+    fill(f"{scratch}/texts", {f"{n}.txt": "what is it" for n in range(400)})
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    with folders.many_small_files(spark):
+        assert folders.scan_whole_files(spark, f"{scratch}/texts").rdd.getNumPartitions() <= 5
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before

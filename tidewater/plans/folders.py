@@ -8,6 +8,9 @@ loaded and rejected lines in a single pass over the folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from tidewater.session import job_dir
 from tidewater.sources.files import scan_whole_files
 
 INDEX_PARTS = 64
+# What opening a file costs, in bytes read in that time. Spark's own 4 MB leave 32 small files to a task.
+OPEN_COST = 64 * 1024
 INDEX = "word string, file string, tf long, part int"
 GOOD_LINE = r"""coalesce(size(split(line, r'\t', -1)) >= 10
   AND get(split(line, r'\t', -1), 8) RLIKE r'^[0-9]+\z' AND get(split(line, r'\t', -1), 9) RLIKE r'^[0-9]+\z'
@@ -28,6 +33,18 @@ GOOD_LINE = r"""coalesce(size(split(line, r'\t', -1)) >= 10
 
 # ------------------------------------------------------------------ search
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside give a task as many small files as it reads in the time of a large one."""
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_COST)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _part(word):
     return F.pmod(F.xxhash64(word), F.lit(INDEX_PARTS)).cast("int")
 
@@ -59,7 +76,8 @@ def search_text_folder_job(spark: SparkSession, folder: str, phrase: str = "what
     """Index the text files of ``folder`` and find those that hold every word of ``phrase``."""
     index_path = index_path or job_dir(spark, "word_index")
     files = scan_whole_files(spark, folder).withColumnRenamed("doc", "file")
-    write_word_index(files, index_path)
+    with many_small_files(spark):
+        write_word_index(files, index_path)
     return files_with_words(spark, index_path, phrase)
 
 
