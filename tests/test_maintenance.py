@@ -28,6 +28,15 @@ def test_compact_into_files(spark, scratch):
     assert len(data_files(replaced)) == 12
 
 
+def test_files_are_shared_out_without_a_shuffle(spark, scratch):
+    many_files(spark, f"{scratch}/many")
+    many_files(spark, f"{scratch}/one", n=1)
+    for name, shuffled in (("many", False), ("one", True)):
+        shares, n_rows = maintenance.dealt(spark.read.parquet(f"{scratch}/{name}"), 3)
+        assert (shares.rdd.getNumPartitions(), n_rows) == (3, 500)
+        assert ("Exchange" in shares._jdf.queryExecution().executedPlan().toString()) == shuffled
+
+
 def test_compact_to_size_at_least_one_file(spark, scratch):
     many_files(spark, scratch)
     assert maintenance.compact_to_size(spark, scratch, 128 * 1024 * 1024) == 1

@@ -154,6 +154,19 @@ def partition_columns(rows: DataFrame, path: str) -> list[str]:
     return [named[unquote(f.split("=")[0]).lower()] for f in folders[depth:] if "=" in f]
 
 
+def dealt(rows: DataFrame, n_files: int) -> tuple[DataFrame, int]:
+    """``rows``, as read from files, in ``n_files`` tasks of similar size, and how many rows there are.
+
+    Each task reads its share of the files as they are stored, compressed and without a shuffle.
+    Only if the files can't be shared out evenly (few files, or row groups of very different
+    size) are the rows dealt one by one.
+    """
+    joined = rows.coalesce(n_files)
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    even = len(sizes) == n_files and max(sizes) * n_files <= 2 * sum(sizes)
+    return (joined if even else rows.repartition(n_files)), sum(sizes)
+
+
 def compact_into_files(spark: SparkSession, path: str, n_files: int) -> str:
     """Rewrite the Parquet table at ``path`` as ``n_files`` files, rows unchanged.
 
@@ -163,18 +176,19 @@ def compact_into_files(spark: SparkSession, path: str, n_files: int) -> str:
     now holding the replaced files.
     """
     rows = spark.read.parquet(path)
-    expected = rows.count()
     keys = partition_columns(rows, path)
     staging = _staging(path)
     if keys:
         # Read as text, the folder names stay as they are (01 does not become 1).
+        expected = rows.count()
         schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in keys else f for f in rows.schema])
         place = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
         (spark.read.schema(schema).parquet(path).select("*", *place)
          .repartitionByRange(n_files, *keys, "__file", "__row").drop("__file", "__row")
          .write.partitionBy(*keys).parquet(staging))
     else:
-        rows.repartition(n_files).write.parquet(staging)
+        shares, expected = dealt(rows, n_files)
+        shares.write.parquet(staging)
     written = spark.read.parquet(staging).count()
     if written != expected:
         fsys, staged = filesystem(located(spark, staging))
@@ -201,10 +215,9 @@ def compact_partition(spark: SparkSession, path: str, spec: dict[str, object], n
     the table), so readers of the table never see them; returns that folder.
     """
     target = partition_dir(path, spec)
-    rows = spark.read.parquet(target)
-    expected = rows.count()
+    shares, expected = dealt(spark.read.parquet(target), n_files)
     staging = _staging(path)
-    rows.repartition(n_files).write.parquet(staging)
+    shares.write.parquet(staging)
     written = spark.read.parquet(staging).count()
     fsys, staged = filesystem(located(spark, staging))
     if written != expected:
