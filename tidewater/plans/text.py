@@ -68,12 +68,13 @@ def document_term_frequencies(docs: DataFrame) -> DataFrame:
     """Per document, a map token -> occurrences.
 
     Documents are shuffled once by ``doc_id``; both aggregations then run in
-    place, since that partitioning satisfies them. The number of partitions
-    follows the length of all texts, so a task's tables of words stay small.
+    place, since that partitioning satisfies them. For long texts the number of
+    partitions follows their length, so a task's tables of words stay small.
     """
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(length / TEXT_BYTES))
-    counted = (doc_tokens(docs.repartition(n_parts, "doc_id"))
+    n_parts = math.ceil(length / TEXT_BYTES)
+    many = n_parts > docs.sparkSession.sparkContext.defaultParallelism
+    counted = (doc_tokens(docs.repartition(n_parts, "doc_id") if many else docs.repartition("doc_id"))
                .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf")))
     return counted.groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "tf"))).alias("terms"))
