@@ -116,6 +116,22 @@ def test_copy_round_trip_and_refusals(spark, scratch):
     assert maintenance.copy_dataset(spark, src, dst, overwrite=True).count() == 4
 
 
+def test_large_trees_are_copied_in_shares(spark, scratch):
+    os.makedirs(f"{scratch}/src/empty_dir")
+    for n in range(12):
+        with open(f"{scratch}/src/{n}", "wb") as f:
+            f.write(os.urandom(1000 + n))
+    report = maintenance.copy_dataset(spark, f"{scratch}/src", f"{scratch}/dst", max_tasks=2, share_bytes=2100)
+    assert {(r.path, r.size, r.status) for r in report.collect()} == {(str(n), 1000 + n, "copied") for n in range(12)}
+    assert report.count() == 12 and os.path.isdir(f"{scratch}/dst/empty_dir")
+    # Each task writes its own file of the report.
+    shares = report.groupBy("_metadata.file_name").sum("size").collect()
+    assert len(shares) == 6 and max(r["sum(size)"] for r in shares) <= 2100
+    for n in range(12):
+        with open(f"{scratch}/src/{n}", "rb") as a, open(f"{scratch}/dst/{n}", "rb") as b:
+            assert a.read() == b.read()
+
+
 def test_insert_rebalanced_one_file_per_small_partition(spark, scratch):
     from pyspark.sql import types as T
     name = f"t_{uuid.uuid4().hex[:8]}"

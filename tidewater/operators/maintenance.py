@@ -9,8 +9,8 @@ stores alike), so listing and copying spread over the cluster:
 - compaction rewrites into a uniquely named staging folder next to the table,
   checks the row count, and only then swaps folders; the replaced files are
   set aside in a sibling folder (returned to the caller), never deleted here;
-- the copy turns the inventory into a manifest spread over ``max_tasks``
-  tasks that stream bytes file by file and report one status row per file.
+- the copy deals the files of the inventory into shares of limited size, which
+  ``max_tasks`` tasks at a time stream file by file, with one status row per file.
 
 The only driver-side file operations are the final folder renames of a
 compaction and the target check of a copy.
@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.operators.relational import with_ordinal
+from tidewater.session import ensure_checkpoint_dir, job_dir
 
 INVENTORY_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()),
@@ -48,6 +49,7 @@ COPY_SCHEMA = T.StructType([
 ])
 
 COPY_CHUNK = 8 * 1024 * 1024
+COPY_SHARE = 256 * 1024 * 1024
 
 
 def located(spark: SparkSession, path: str) -> str:
@@ -288,12 +290,15 @@ def _copy_part(src: str, dst: str, ignore_failures: bool):
 
 
 def copy_dataset(spark: SparkSession, src: str, dst: str, max_tasks: int = 3,
-                 ignore_failures: bool = False, overwrite: bool = False) -> DataFrame:
-    """Copy the tree under ``src``, or the single file ``src``, into ``dst`` in ``max_tasks`` parallel tasks.
+                 ignore_failures: bool = False, overwrite: bool = False,
+                 share_bytes: int = COPY_SHARE) -> DataFrame:
+    """Copy the tree under ``src``, or the single file ``src``, into ``dst``, ``max_tasks`` tasks at a time.
 
     Empty files and folders, hidden names and markers are copied too. A
-    non-empty target is refused unless ``overwrite``. Returns one row per file
-    (path relative to ``src``, size, status); the copy runs once, eagerly.
+    non-empty target is refused unless ``overwrite``. A large tree is copied in
+    several rounds, so that a task copies about ``share_bytes``, and never more
+    than that and the largest file. Returns one row per file (path relative to
+    ``src``, size, status); the copy runs once, eagerly.
     """
     ensure_checkpoint_dir(spark)
     src, dst = located(spark, src), located(spark, dst)
@@ -310,7 +315,15 @@ def copy_dataset(spark: SparkSession, src: str, dst: str, max_tasks: int = 3,
                                          "path string, is_dir boolean, size long")
     else:
         manifest = file_inventory(spark, src)
-    report = (manifest.repartition(max_tasks)
-              .mapInPandas(_copy_part(src, dst, ignore_failures), COPY_SCHEMA)
-              .checkpoint(eager=True))
-    return report.where(~F.col("is_dir")).select("path", "size", "status")
+    total = manifest.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    rounds = max(1, math.ceil(total / (max_tasks * share_bytes)))
+    # Dealt from the largest file to the smallest, the shares differ by one file at most.
+    turn = F.col("rank") - 1
+    ranked = with_ordinal(manifest, [F.col("size").desc(), F.col("path")])
+    report = job_dir(spark, "copy_report")
+    for n in range(rounds):
+        (ranked.where(F.pmod(turn, F.lit(rounds)) == n)
+         .repartitionById(max_tasks, F.pmod(F.floor(turn / rounds), F.lit(max_tasks)).cast("int"))
+         .mapInPandas(_copy_part(src, dst, ignore_failures), COPY_SCHEMA)
+         .write.mode("append").parquet(report))
+    return spark.read.schema(COPY_SCHEMA).parquet(report).where(~F.col("is_dir")).select("path", "size", "status")
