@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from tidewater.plans import folders
 
@@ -35,6 +36,16 @@ def test_search_answers_from_the_index_alone(spark, scratch):
     assert "part" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_the_index_shuffles_each_word_once(spark):
+    rows = [("a.txt", "what is it is"), ("b.txt", None), ("a.txt", "it  is"), ("c.txt", ""), (None, "it")]
+    index = folders.word_index(spark.createDataFrame(rows, "file string, text string"))
+    counted = {(r.word, r.file): r.tf for r in index.collect()}
+    assert counted == {("what", "a.txt"): 1, ("is", "a.txt"): 3, ("it", "a.txt"): 2, ("it", None): 1}
+    plan = index._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    assert shuffles == ["part", "file"], plan
+
+
 def line(up="10", down="20", n=11):
     return "\t".join(["1709251200000", "13800000000", "m", "ip", "", "", "1", "2", up, down, "200"][:n])
 

@@ -49,11 +49,22 @@ def _part(word):
     return F.pmod(F.xxhash64(word), F.lit(INDEX_PARTS)).cast("int")
 
 
+def word_index(files: DataFrame) -> DataFrame:
+    """How often each word occurs in each of ``files`` (``file``, ``text``), sorted by parts of the vocabulary.
+
+    Texts are smaller than their lists of words. So the texts are shuffled to have each file, or
+    files of the same name, in one task; their words are counted there and shuffled once, to their
+    parts. A task keeps its counts twice while it sums them up, so twice as many tasks count as read.
+    """
+    by_file = files.repartition(2 * max(1, files.rdd.getNumPartitions()), "file")
+    counts = term_counts(by_file.withColumnRenamed("file", "doc_id")).withColumnRenamed("doc_id", "file")
+    return (counts.where("word != ''").withColumn("part", _part("word")).hint("rebalance", "part")
+            .sortWithinPartitions("part", "word"))
+
+
 def write_word_index(files: DataFrame, path: str) -> None:
-    """Store how often each word occurs in each of ``files`` (``file``, ``text``), by parts of the vocabulary."""
-    counts = term_counts(files.withColumnRenamed("file", "doc_id")).withColumnRenamed("doc_id", "file")
-    (counts.where("word != ''").withColumn("part", _part("word")).hint("rebalance", "part")
-     .sortWithinPartitions("part", "word").write.partitionBy("part").parquet(path))
+    """Store the index of ``files``, one folder for each part of the vocabulary."""
+    word_index(files).write.partitionBy("part").parquet(path)
 
 
 def files_with_words(spark: SparkSession, index_path: str, phrase: str) -> DataFrame:
