@@ -100,6 +100,18 @@ def test_term_frequencies_use_more_tasks_for_more_text(spark, monkeypatch):
     assert all(r.terms == {"it": 10, "is": 10} for r in counted.collect())
 
 
+def test_the_index_uses_more_tasks_for_more_text(spark, monkeypatch):
+    monkeypatch.setattr(text, "TEXT_BYTES", 100)
+    texts = [(n, "it is " * 10) for n in range(49)] + [(7, "it"), (None, "is"), (50, None)]
+    index = text.inverted_index_tf(docs(spark, texts))
+    assert index.rdd.getNumPartitions() == 30
+    found = {r.word: [(p.doc_id, p.tf) for p in r.postings] for r in index.collect()}
+    every = {n: 10 for n in range(49)}
+    assert found == {"it": sorted((every | {7: 11}).items()), "is": [(None, 1), *every.items()]}
+    plan = index._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, 30\)", plan) == ["word", "doc_id"], plan
+
+
 def test_marker_positions():
     import numpy as np
     gaps = marker_gaps(600, np.random.default_rng(1))

Build the inverted index in tasks that fit in memory

Symptom: inverted_index_tf spilled more than three times its input to disk.
Evidence: With 8 tasks in 3 GB, 0.10 GB of documents spilled 360 MB: the tables of words in the tasks that read the texts, and the sorting of their counts by word. The number of these tasks did not follow the length of the texts.
Fix: Documents are shuffled by id and counted in place, and their counts are shuffled by word and collected in place. Each time, a task gets about 8 MB worth of text. document_term_frequencies shares this setting, which was 16 MB.
Effect: at 1 GB of input CPU 1338 -> 896 s, shuffle 4.55 -> 3.70 GB, spill 1.54 -> 0.00 GB, read 0.97 -> 1.93 GB, longest task 72 -> 5 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 7136 -> 5207 s, shuffle 26.59 -> 22.01 GB, spill 9.21 -> 0.00 GB, read 5.89 -> 11.76 GB, longest task 95 -> 8 s, peak JVM execution memory of a task 839 -> 285 MB; with hot keys, at 1 GB of input CPU 381 -> 366 s, shuffle 1.14 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -20,8 +20,8 @@ from tidewater.session import job_dir
 from tidewater.sources.files import tab_lines
 from tidewater.sources.tables import read_table
 
-# Text that one task counts by document, in bytes.
-TEXT_BYTES = 16 * 1024 * 1024
+# Text that one task counts by document, in bytes. Its tables of words take about 25 times as much memory.
+TEXT_BYTES = 8 * 1024 * 1024
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +58,27 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return doc_tokens(docs).groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def text_parts(docs: DataFrame) -> int:
+    """How many tasks have about ``TEXT_BYTES`` of the documents' text each."""
+    return math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / TEXT_BYTES)
+
+
+def shared_out(rows: DataFrame, n_parts: int, key: str) -> DataFrame:
+    """``rows`` shuffled by ``key`` into ``n_parts`` tasks; adaptive execution decides if these are few."""
+    many = n_parts > rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_parts, key) if many else rows.repartition(key)
+
+
 def inverted_index_tf(docs: DataFrame) -> DataFrame:
-    """Word -> (doc_id, tf) postings ordered by doc_id."""
-    return term_counts(docs).groupBy("word").agg(
+    """Word -> (doc_id, tf) postings ordered by doc_id.
+
+    Documents are shuffled by ``doc_id`` and counted in place, their counts by ``word`` and
+    collected in place. The number of tasks follows the length of the texts both times, so
+    a task's tables and sorted rows fit in memory; only a word's own list can outgrow that.
+    """
+    n_parts = text_parts(docs)
+    counted = term_counts(shared_out(docs, n_parts, "doc_id"))
+    return shared_out(counted, n_parts, "word").groupBy("word").agg(
         F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"))
 
 
@@ -71,10 +89,7 @@ def document_term_frequencies(docs: DataFrame) -> DataFrame:
     place, since that partitioning satisfies them. For long texts the number of
     partitions follows their length, so a task's tables of words stay small.
     """
-    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = math.ceil(length / TEXT_BYTES)
-    many = n_parts > docs.sparkSession.sparkContext.defaultParallelism
-    counted = (doc_tokens(docs.repartition(n_parts, "doc_id") if many else docs.repartition("doc_id"))
+    counted = (doc_tokens(shared_out(docs, text_parts(docs), "doc_id"))
                .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf")))
     return counted.groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "tf"))).alias("terms"))
