@@ -7,6 +7,7 @@ import glob
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.test_streaming import T0, land, stream_of
 from tidewater.streaming import archive
@@ -51,6 +52,37 @@ def test_compaction_between_runs_of_the_stream(spark, scratch):
     assert not glob.glob(f"{table}.staging-*")
 
 
+def test_days_in_few_files_are_not_read(spark, scratch):
+    source, table, checkpoint = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ck"
+    land(spark, source, [("transactions", 0, 0, None, "early", T0 - dt.timedelta(days=9))], "a")
+    for name, low in (("b", 1), ("c", 41)):
+        land(spark, source, day_messages(low, low + 40), name)
+    archive.start_message_archive(stream_of(spark, source), table, checkpoint).awaitTermination()
+    alone = glob.glob(f"{table}/day=2024-02-21/batch=*/*.parquet")
+    assert len(alone) == 1
+    with open(alone[0], "wb") as f:
+        f.write(b"made-up damage")
+    assert archive.compact_messages(spark, table, checkpoint)
+    assert glob.glob(f"{table}/day=2024-02-21/batch=*/*.parquet") == alone
+    assert set(files_by_day(table).values()) == {1}
+    later = spark.read.schema("offset long, day date").parquet(table).where("day IS NULL OR day >= '2024-03-01'")
+    assert sorted(r.offset for r in later.collect()) == list(range(1, 81))
+
+
+def test_a_failed_count_leaves_the_old_files(spark, scratch, monkeypatch):
+    source, table, checkpoint = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ck"
+    for name, low in (("a", 0), ("b", 40)):
+        land(spark, source, day_messages(low, low + 40), name)
+    archive.start_message_archive(stream_of(spark, source), table, checkpoint).awaitTermination()
+    before, files = stored(spark, table), files_by_day(table)
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: write(
+        self._df.where("offset != 7").write.partitionBy("day", "batch") if ".staging-" in path else self, path, *a, **b))
+    with pytest.raises(RuntimeError, match="do not have the rows"):
+        archive.compact_messages(spark, table, checkpoint)
+    assert stored(spark, table) == before and files_by_day(table) == files
+
+
 def test_a_failed_swap_puts_the_old_files_back(spark, scratch, monkeypatch):
     source, table, checkpoint = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ck"
     for name, low in (("a", 0), ("b", 40)):

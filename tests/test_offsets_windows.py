@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import random
 from collections import defaultdict
 
@@ -58,6 +59,18 @@ def test_a_batch_that_failed_is_taken_again(spark, scratch):
     assert got == [[0, 1, 2], [3, 4, 5], [3, 4, 5]]
 
 
+def test_the_last_batch_is_found_without_reading_earlier_ones(spark, scratch):
+    assert offsets.last_taken(spark, scratch) is None
+    take = offsets.each_once(lambda df, bid: None, scratch)
+    for batch_id in range(4):  # the last one has no message with an offset
+        take(spark.createDataFrame(messages_of([None] if batch_id == 3 else [batch_id]), MESSAGE_SCHEMA), batch_id)
+    spark.createDataFrame([], "topic string, partition int, low long, high long").write.parquet(f"{scratch}/batch=4")
+    for file in glob.glob(f"{scratch}/batch=1/*.parquet"):
+        with open(file, "wb") as f:
+            f.write(b"made-up damage")
+    assert [offsets.last_taken(spark, scratch, b) for b in (None, 4, 3, 1, 0)] == [3, 3, 2, 0, None]
+
+
 def looped(rows, size_h, slide_h):
     """The definition, message by message."""
     sums, latest = defaultdict(list), None

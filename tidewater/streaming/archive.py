@@ -123,18 +123,19 @@ def compact_messages(spark: SparkSession, path: str, checkpoint: str,
                                             T.StructField("batch", T.LongType())]))
             .parquet(path).where(F.col("batch") <= last_batch)
             .withColumn("folder", F.concat(F.lit("day="), F.coalesce("day", F.lit(NO_DAY))))
-            .join(F.broadcast(days), "folder"))  # one row for each day
+            .where(F.col("folder").isin([*n_files])))
     staging, replaced = (f"{path.rstrip('/')}.{kind}-{uuid.uuid4().hex}" for kind in ("staging", "replaced"))
     file_no = F.col("first") + F.pmod(F.xxhash64(*COORDINATES), F.col("n")).cast("int")
-    (rows.repartitionById(firsts[-1], file_no).drop("n", "first", "folder").withColumn("batch", F.lit(last_batch))
+    (rows.join(F.broadcast(days), "folder")  # one row for each day
+     .repartitionById(firsts[-1], file_no).drop("n", "first", "folder").withColumn("batch", F.lit(last_batch))
      .write.partitionBy("day", "batch").parquet(staging))
 
     fsys, base = filesystem(located(spark, path))
     staged, aside = (filesystem(located(spark, p))[1] for p in (staging, replaced))
     try:
-        written = spark.read.schema("day string").parquet(staging).groupBy("day").count()
-        before = rows.groupBy("day").count()
-        if before.exceptAll(written).unionAll(written.exceptAll(before)).count():
+        written = spark.read.schema("day string").parquet(staging).select("day", F.lit(1).alias("more"))
+        both = written.unionAll(rows.select("day", F.lit(-1)))
+        if not both.groupBy("day").agg(F.sum("more").alias("more")).where("more != 0").isEmpty():
             raise RuntimeError(f"the compacted days of {path} do not have the rows of the old ones")
         for d in todo:
             old = [(f"{base}/{d['day']}/batch={b}", f"{aside}/{d['day']}/batch={b}") for b in d["batches"]]

@@ -66,11 +66,17 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def last_taken(spark: SparkSession, seen_path: str, before: int | None = None) -> int | None:
-    """The last batch that was taken whole, or the last one before ``before``."""
+    """The last batch that was taken whole, or the last one before ``before``.
+
+    Found by the names of the folders; no ranges are read but the first of that batch, since one
+    without ranges does not count.
+    """
     seen = read_if_exists(spark, seen_path)
     if seen is None:
         return None
-    return seen.where(F.lit(True) if before is None else F.col("batch") < before).agg(F.max("batch")).first()[0]
+    batches = {int(f.rsplit("/batch=", 1)[1].split("/")[0]) for f in seen.inputFiles()}
+    earlier = sorted((b for b in batches if before is None or b < before), reverse=True)
+    return next((b for b in earlier if not seen.where(F.col("batch") == b).isEmpty()), None)
 
 
 def unseen(messages: DataFrame, ranges: DataFrame | None) -> DataFrame:
@@ -103,9 +109,9 @@ def each_once(process: Callable[[DataFrame, int], None], seen_path: str) -> Call
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if last_taken(spark, seen_path, batch_id + 1) == batch_id:
+        before = last_taken(spark, seen_path, batch_id + 1)
+        if before == batch_id:
             return
-        before = last_taken(spark, seen_path, batch_id)
         ranges = None if before is None else spark.read.parquet(f"{seen_path}/batch={before}")
         fresh = unseen(batch, ranges).persist(StorageLevel.MEMORY_AND_DISK)
         try:
